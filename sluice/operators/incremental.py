@@ -43,7 +43,7 @@ def create_incremental_target(spark: SparkSession, target: str, schema_ddl: str)
     """An empty append-only table whose runs are added as complete folders."""
     ns, table = W.split_name(target)
     ensure_namespace(spark, ns)
-    if spark.catalog.tableExists(table, ns):
+    if spark.catalog.tableExists(qualified(ns, table)):
         return
     base = ensure_namespace(spark, ns)
     spark.sql(

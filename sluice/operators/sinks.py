@@ -44,7 +44,7 @@ def split_name(name: str) -> tuple[str, str]:
 
 def table_location(spark: SparkSession, name: str) -> str | None:
     ns, table = split_name(name)
-    if not spark.catalog.tableExists(table, ns):
+    if not spark.catalog.tableExists(qualified(ns, table)):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(ns, table)}").collect()
     for r in rows:
@@ -124,7 +124,7 @@ def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF
     spark = df.sparkSession
     ns, table = split_name(name)
     ensure_namespace(spark, ns)
-    exists = spark.catalog.tableExists(table, ns)
+    exists = spark.catalog.tableExists(qualified(ns, table))
     if not exists and create == NEVER:
         raise TargetMissing(f"table {name} does not exist and create disposition is 'never'")
     if write == EMPTY and exists and not spark.table(qualified(ns, table)).isEmpty():

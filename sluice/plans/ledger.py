@@ -81,3 +81,63 @@ def profile_ingested_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_rows_per_table(spark: SparkSession, folder: str) -> DataFrame:
     return _ledger(spark, folder).sample(withReplacement=False, fraction=0.01, seed=SAMPLE_SEED)
+
+
+# DuckDB SQL stating the same results over the raw extract, used as test oracles.
+LATEST_ENTRY_VERSIONS_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, count(*) OVER (PARTITION BY entry_id) AS versions,
+         row_number() OVER (PARTITION BY entry_id ORDER BY updated_at DESC NULLS LAST, extracted_at DESC,
+                            amount DESC NULLS LAST, memo COLLATE "C" DESC NULLS LAST,
+                            account_id DESC, entry_type COLLATE "C" DESC, currency COLLATE "C" DESC NULLS LAST,
+                            created_at DESC) AS rk
+  FROM ledger_rows) WHERE rk = 1
+"""
+
+DEDUPED_EXTRACTS_SQL = """
+SELECT entry_id, account_id, entry_type, amount, currency, created_at, updated_at, memo,
+       min(extracted_at) AS first_extracted_at, count(*) AS copies
+FROM ledger_rows GROUP BY ALL
+"""
+
+ACCOUNT_DAILY_NET_SQL = """
+WITH cur AS (""" + LATEST_ENTRY_VERSIONS_SQL + """)
+SELECT account_id, CAST(created_at AS DATE) AS day, upper(trim(currency, ' ')) AS currency,
+       count(*) AS entries, CAST(sum(amount) AS DECIMAL(28,2)) AS net
+FROM cur GROUP BY ALL
+"""
+
+KEY_RANGE_PLAN_SQL = """
+WITH b AS (SELECT min(entry_id) AS lo, max(entry_id) AS hi FROM ledger_rows),
+w AS (SELECT lo, CAST(ceil((hi - lo + 1) / 16.0) AS BIGINT) AS w FROM b),
+p AS (SELECT CAST(i AS INTEGER) AS partition, lo + i * w AS lower, lo + (i + 1) * w AS upper FROM w, range(16) t(i))
+SELECT p.partition, p.lower, p.upper,
+       (SELECT count(*) FROM ledger_rows l WHERE l.entry_id >= p.lower AND l.entry_id < p.upper) AS n_rows
+FROM p
+"""
+
+_SCHEDULE_SQL = """
+WITH r AS (SELECT *, greatest(date_trunc('hour', extracted_at) + INTERVAL 1 HOUR,
+                              TIMESTAMP '2025-01-01 01:00:00') AS first_run FROM ledger_rows),
+runs AS (SELECT first_run, max({cursor}) AS m FROM r GROUP BY first_run),
+marks AS (SELECT first_run, max(m) OVER (ORDER BY first_run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+          FROM runs),
+j AS (SELECT r.*, marks.mark, {cursor} IS NOT NULL AND (mark IS NULL OR {cursor} > mark) AS appended
+      FROM r JOIN marks USING (first_run))
+"""
+
+INCREMENTAL_BY_TIME_SQL = _SCHEDULE_SQL.format(cursor="updated_at") + """
+SELECT entry_id, account_id, entry_type, amount, currency, created_at, updated_at, memo, extracted_at,
+       first_run AS run_at FROM j WHERE appended
+"""
+
+INCREMENTAL_BY_KEY_SQL = _SCHEDULE_SQL.format(cursor="entry_id") + """
+SELECT entry_id, account_id, entry_type, amount, currency, created_at, updated_at, memo, extracted_at,
+       first_run AS run_at FROM j WHERE appended
+"""
+
+MISSED_BY_TIME_SQL = _SCHEDULE_SQL.format(cursor="updated_at") + """
+SELECT entry_id, updated_at, extracted_at, first_run, mark AS mark_at_first_run,
+       CASE WHEN updated_at IS NULL THEN 'null_cursor' ELSE 'at_or_below_mark' END AS reason
+FROM j WHERE NOT appended
+"""
