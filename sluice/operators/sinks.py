@@ -180,3 +180,23 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name; an empty table gives zero typed rows."""
     ns, table = split_name(name)
     return spark.table(qualified(ns, table))
+
+
+def write_avro(df: DataFrame, folder: str, record_namespace: str | None = None,
+               record_name: str = "topLevelRecord", compression: str = "deflate") -> None:
+    """Write ``df`` as Avro files (deflate by default) with an optional record namespace."""
+    from sluice.sources.files import avro_format
+
+    writer = df.write.format(avro_format(df.sparkSession)).option("compression", compression)
+    writer = writer.option("recordName", record_name)
+    if record_namespace:
+        writer = writer.option("recordNamespace", record_namespace)
+    writer.mode("errorifexists").save(folder)
+
+
+def load_avro_into_table(spark: SparkSession, folder: str, name: str, write: str = TRUNCATE,
+                         create: str = IF_NEEDED) -> int | None:
+    """Load only the '*.avro' files of ``folder`` into table ``name``."""
+    from sluice.sources.files import read_avro
+
+    return save_table(read_avro(spark, folder, glob="*.avro"), name, write, create)

@@ -141,3 +141,17 @@ SELECT entry_id, updated_at, extracted_at, first_run, mark AS mark_at_first_run,
        CASE WHEN updated_at IS NULL THEN 'null_cursor' ELSE 'at_or_below_mark' END AS reason
 FROM j WHERE NOT appended
 """
+
+
+WAREHOUSE_TABLE = "raw_billing.ledger"
+# Currency totals over the ingested ledger, as users query the warehouse.
+CURRENCY_TOTALS_SQL = f"""
+SELECT currency, count(*) AS n_rows, CAST(sum(amount) AS DECIMAL(28,2)) AS total
+FROM {WAREHOUSE_TABLE} GROUP BY currency
+"""
+
+
+def warehouse_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the extract as a warehouse table, then answer SQL over it."""
+    W.save_table(_ledger(spark, folder), WAREHOUSE_TABLE, W.TRUNCATE)
+    return spark.sql(CURRENCY_TOTALS_SQL)
