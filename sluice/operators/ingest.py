@@ -255,3 +255,50 @@ def ingest_custom_source(spark: SparkSession, list_tables: Callable[[], Iterable
 
 def _sanitize(name: str) -> str:
     return "".join(ch if (ch.isascii() and (ch.isalnum() or ch == "_")) else "_" for ch in name)
+
+
+# ------------------------------------------------------------- databases
+
+# Numeric types a table can be range-partitioned on.
+_NUMERIC_KEY_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "numeric", "decimal")
+
+
+def ingest_database(spark: SparkSession, url: str, namespace: str, catalog: DataFrame,
+                    key_types: DataFrame | None = None, threads: int = 4, num_partitions: int = 4,
+                    timeout_seconds: float | None = None, options: dict | None = None,
+                    quote: str = '"') -> DataFrame:
+    """Snapshot every table and view of a discovered catalog into ``namespace``.
+
+    ``catalog`` has database_name, table_schema, table_name, table_type and
+    primary_key (as from the discovery operators).  A table whose single key
+    column is numeric (per ``key_types``: table_name, column_name, data_type)
+    is read in ``num_partitions`` range partitions.  Views are copied as
+    tables.  Returns the report with the table type and key of each table.
+    """
+    from sluice.sources import jdbc as J
+
+    entries = catalog.collect()
+    numeric = set()
+    if key_types is not None:
+        for r in key_types.collect():
+            if str(r["data_type"]).lower().split("(")[0].strip() in _NUMERIC_KEY_TYPES:
+                numeric.add((r["table_name"], r["column_name"]))
+    tasks = []
+    for e in entries:
+        keys = [k for k in (e["primary_key"] or "").split(",") if k]
+        part = keys[0] if len(keys) == 1 and (e["table_name"], keys[0]) in numeric else None
+        qualified_name = f"{quote}{e['table_schema']}{quote}.{quote}{e['table_name']}{quote}"
+        column = f"{quote}{part}{quote}" if part else None
+        task = TableTask(
+            e["table_name"], f"{namespace}.{_sanitize(e['table_name'])}",
+            (lambda q=qualified_name, c=column: J.read_table(spark, url, q, c, num_partitions, options)),
+            format="jdbc",
+        )
+        task.extra = {"table_type": e["table_type"], "primary_key": e["primary_key"] or ""}
+        tasks.append(task)
+    report = run_tasks(spark, tasks, threads, timeout_seconds, source_type="jdbc")
+    meta = spark.createDataFrame(
+        [(t.target, t.extra["table_type"], t.extra["primary_key"]) for t in tasks],
+        "target string, table_type string, primary_key string",
+    )
+    return report.join(meta, "target", "left")
