@@ -53,8 +53,7 @@ def create_incremental_target(spark: SparkSession, target: str, schema_ddl: str)
 
 
 def read_mark(spark: SparkSession, target: str, cursor: str):
-    ns, table = W.split_name(target)
-    return spark.table(qualified(ns, table)).agg(F.max(cursor)).first()[0]
+    return W.read_table(spark, target).agg(F.max(cursor)).first()[0]
 
 
 def append_above_mark(source: DataFrame, target: str, cursor: str, run_at: dt.datetime,

@@ -127,7 +127,7 @@ def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF
     exists = spark.catalog.tableExists(qualified(ns, table))
     if not exists and create == NEVER:
         raise TargetMissing(f"table {name} does not exist and create disposition is 'never'")
-    if write == EMPTY and exists and not spark.table(qualified(ns, table)).isEmpty():
+    if write == EMPTY and exists and not read_table(spark, name).isEmpty():
         raise TargetNotEmpty(f"table {name} already holds rows")
     if write == TRUNCATE or not exists:
         return replace_table(df, name)
@@ -152,7 +152,7 @@ def append_rows(df: DataFrame, name: str) -> int:
     """Add rows to an existing table, matching columns by name."""
     spark = df.sparkSession
     ns, table = split_name(name)
-    target_cols = spark.table(qualified(ns, table)).columns
+    target_cols = read_table(spark, name).columns
     extra = set(df.columns) - set(target_cols)
     if extra:
         raise ValueError(f"columns {sorted(extra)} are not in table {name}")
@@ -177,8 +177,13 @@ def _with_row_count(df: DataFrame):
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by name; an empty table gives zero typed rows."""
+    """Read a catalog table by name; an empty table gives zero typed rows.
+
+    The file listing is refreshed first, since writers in other sessions
+    (such as streaming micro-batches) may have added files.
+    """
     ns, table = split_name(name)
+    spark.catalog.refreshTable(qualified(ns, table))
     return spark.table(qualified(ns, table))
 
 
