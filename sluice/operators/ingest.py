@@ -61,6 +61,14 @@ class Outcome:
     error: str | None
 
 
+def error_text(e: BaseException) -> str:
+    """One-line description of an error, using the JVM message for Spark errors."""
+    jvm_error = getattr(e, "java_exception", None)
+    text = str(jvm_error.toString()) if jvm_error is not None else str(e)
+    first = text.strip().splitlines()[0] if text.strip() else ""
+    return f"{type(e).__name__}: {first}" if first else type(e).__name__
+
+
 def _staged_name(run_id: str, task: TableTask) -> str:
     return hashlib.sha1(f"{run_id}\x00{task.target}".encode()).hexdigest()
 
@@ -74,8 +82,7 @@ def _load_one(spark: SparkSession, task: TableTask, run_id: str | None, group: s
         rows = _publish(df, task, run_id, progress)
         return Outcome(task.table_name, task.target, task.format, LOADED, rows, task.files_ignored, None)
     except Exception as e:  # each table is isolated: report, never raise
-        msg = f"{type(e).__name__}: {str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__}"
-        return Outcome(task.table_name, task.target, task.format, FAILED, None, task.files_ignored, msg)
+        return Outcome(task.table_name, task.target, task.format, FAILED, None, task.files_ignored, error_text(e))
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
 
@@ -302,3 +309,40 @@ def ingest_database(spark: SparkSession, url: str, namespace: str, catalog: Data
         "target string, table_type string, primary_key string",
     )
     return report.join(meta, "target", "left")
+
+
+# --------------------------------------------------------- configured steps
+
+STEP_REPORT_SCHEMA = (
+    "step_id bigint, source_type string, target string, status string, tables_loaded bigint, "
+    "tables_failed bigint, error string"
+)
+
+
+def run_steps(spark: SparkSession, steps: DataFrame, runners: dict[str, Callable[[dict], DataFrame]]) -> DataFrame:
+    """Run every valid configured step with the runner of its source type.
+
+    ``steps`` is the output of :func:`sluice.operators.steps.validate_steps`
+    (one row per step).  Invalid steps are reported with their reason; a
+    step whose source cannot be reached is reported 'failed' with the error
+    text, redacted of its credentials.  Steps run one after another, each
+    with its own thread pool of table loads.
+    """
+    from sluice.operators.steps import redact_text
+
+    out = []
+    for s in steps.collect():
+        step = s.asDict()
+        if step["status"] != "valid":
+            out.append((step["step_id"], step["source_type"], step["target"], "invalid", 0, 0, step["reason"]))
+            continue
+        try:
+            report = runners[step["source_type"]](step).collect()
+            loaded = sum(1 for r in report if r["status"] == LOADED)
+            failed = len(report) - loaded
+            status = "loaded" if failed == 0 else ("partial" if loaded else "failed")
+            out.append((step["step_id"], step["source_type"], step["target"], status, loaded, failed, None))
+        except Exception as e:  # one unreachable source never stops the other steps
+            out.append((step["step_id"], step["source_type"], step["target"], "failed", 0, 0,
+                        redact_text(error_text(e), step.get("password"))))
+    return spark.createDataFrame(out, STEP_REPORT_SCHEMA)
