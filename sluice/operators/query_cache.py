@@ -55,22 +55,25 @@ _DECISION_SCHEMA = "query_id bigint, served string, materialized_at timestamp_nt
 
 
 def _decide(lifetime: dt.timedelta, namespace: str):
-    def decide(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["submitted_at", "query_id"], kind="mergesort")
-        text = pdf["sql_text"].iloc[0]
-        prefix = f"{namespace}.{staging_name(text)}"
-        last = None
-        served, mat = [], []
-        for at, refresh in zip(pdf["submitted_at"], pdf["refresh"]):
-            if refresh is not True and last is not None and at - last < lifetime:
-                served.append("reused")
-            else:
-                served.append("new")
-                last = at
-            mat.append(last)
-        out = pd.DataFrame({"query_id": pdf["query_id"].values, "served": served, "materialized_at": mat})
-        out["result_table"] = [f"{prefix}_{pd.Timestamp(m).strftime('%Y%m%dT%H%M%S%f')}" for m in mat]
-        return out
+    """Decide submissions streamed in (text, stretch, time) order, one partition at a time."""
+
+    def decide(batches):
+        key, last, prefix = None, None, None
+        for pdf in batches:
+            served, mat, tables = [], [], []
+            for text, stretch, at, refresh in zip(pdf["sql_text"], pdf["stretch"], pdf["submitted_at"],
+                                                  pdf["refresh"]):
+                if (text, stretch) != key:
+                    key, last, prefix = (text, stretch), None, f"{namespace}.{staging_name(text)}"
+                if refresh is not True and last is not None and at - last < lifetime:
+                    served.append("reused")
+                else:
+                    served.append("new")
+                    last = at
+                mat.append(last)
+                tables.append(f"{prefix}_{pd.Timestamp(last).strftime('%Y%m%dT%H%M%S%f')}")
+            yield pd.DataFrame({"query_id": pdf["query_id"].values, "served": served, "materialized_at": mat,
+                                "result_table": tables})
 
     return decide
 
@@ -81,8 +84,9 @@ def replay_decisions(log: DataFrame, lifetime: dt.timedelta = LIFETIME,
 
     A text's history splits into independent stretches wherever a refresh
     is asked or the previous submission is at least one lifetime older,
-    since both always start a new materialization; each stretch is decided
-    in order by a grouped pandas function.
+    since both always start a new materialization.  Stretches are
+    hash-partitioned, sorted within partitions, and decided in order by a
+    vectorized pass that carries the last materialization time.
     """
     w = Window.partitionBy("sql_text").orderBy("submitted_at", "query_id")
     gap = F.col("submitted_at") - F.lag("submitted_at").over(w)
@@ -94,7 +98,10 @@ def replay_decisions(log: DataFrame, lifetime: dt.timedelta = LIFETIME,
     stretched = log.select("query_id", "submitted_at", "sql_text", "refresh").withColumn(
         "stretch", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return stretched.groupBy("sql_text", "stretch").applyInPandas(_decide(lifetime, namespace), _DECISION_SCHEMA)
+    n = log.sparkSession.sparkContext.defaultParallelism
+    ordered = stretched.repartition(n, "sql_text", "stretch").sortWithinPartitions(
+        "sql_text", "stretch", "submitted_at", "query_id")
+    return ordered.mapInPandas(_decide(lifetime, namespace), _DECISION_SCHEMA)
 
 
 def daily_hit_rate(decisions: DataFrame, log: DataFrame) -> DataFrame:
