@@ -88,6 +88,20 @@ def append_above_mark(source: DataFrame, target: str, cursor: str, run_at: dt.da
     return counter()
 
 
+def append_rows_as_run(rows: DataFrame, target: str, run_key: str) -> int:
+    """Add already-decided rows (with their ``run_at``) as one atomic run partition."""
+    spark = rows.sparkSession
+    ns, table = W.split_name(target)
+    base = ensure_namespace(spark, ns)
+    folder = f"{base}/{table}/data/run={run_key}"
+    fs.delete_created(spark, folder)
+    counted, counter = W._with_row_count(rows)
+    counted.write.mode("overwrite").parquet(folder)
+    spark.sql(f"ALTER TABLE {qualified(ns, table)} ADD PARTITION (run='{run_key}') LOCATION '{folder}'")
+    spark.catalog.refreshTable(qualified(ns, table))
+    return counter()
+
+
 # ------------------------------------------------------- whole schedule
 
 def first_run(extracted: F.Column, start: dt.datetime) -> F.Column:

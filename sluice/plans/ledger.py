@@ -155,3 +155,40 @@ def warehouse_select(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the extract as a warehouse table, then answer SQL over it."""
     W.save_table(_ledger(spark, folder), WAREHOUSE_TABLE, W.TRUNCATE)
     return spark.sql(CURRENCY_TOTALS_SQL)
+
+
+# Runs executed one by one at the end of the schedule in the restart job.
+LIVE_RUNS = 3
+
+
+def resume_incremental_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load whose last runs execute live, one of them stopped and restarted.
+
+    Runs before the last ``LIVE_RUNS`` hours are applied from the set-based
+    replay; each remaining hour runs :func:`append_above_mark`, which reads
+    the mark from the target, appends only newer rows and publishes its run
+    atomically.  The first live run is stopped after writing and before
+    publishing, then started again for the same hour.
+    """
+    ledger = _ledger(spark, folder)
+    end = I.schedule_end(ledger)
+    live_start = end - dt.timedelta(hours=LIVE_RUNS - 1)
+    target = "wh.ledger_incremental"
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ledger.schema.fields)
+    I.create_incremental_target(spark, target, ddl)
+    earlier = I.appended_rows(ledger, "updated_at", SCHEDULE_START).where(F.col("run_at") < F.lit(live_start))
+    I.append_rows_as_run(earlier, target, "replayed")
+    run = live_start
+    stopped = False
+    while run <= end:
+        visible = F.col("extracted_at") < F.lit(run).cast("timestamp_ntz")
+        if not stopped:
+            stopped = True
+            try:
+                I.append_above_mark(ledger, target, "updated_at", run, visible, fail_before_publish=True)
+            except InterruptedError:
+                pass
+        I.append_above_mark(ledger, target, "updated_at", run, visible)
+        run += dt.timedelta(hours=1)
+    return W.read_table(spark, target).drop("run")
