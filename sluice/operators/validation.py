@@ -195,10 +195,15 @@ def quarantine_json_lines(lines: DataFrame, folders: tuple[str, ...], namespace:
 
 # ------------------------------------------------------------ CSV
 
-# One CSV field after the start of the line or a comma: a quoted field (with
-# doubled quotes, possibly followed by more text, or unclosed to the end of
-# the line) or an unquoted run without commas.
-_CSV_FIELD = r'(?:^|,)(?:"(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)'
+# A quoted section opening a field (after the line start or a comma): the
+# quote, any text with doubled quotes, then the closing quote or line end.
+_CSV_QUOTED = r'(^|,)"(?:[^"]|"")*(?:"|$)'
+
+
+def csv_field_count(line):
+    """Fields of a CSV line under RFC 4180 quoting (0 for an empty line)."""
+    unquoted = F.regexp_replace(line, _CSV_QUOTED, "$1")
+    return F.when(line == "", F.lit(0)).otherwise(F.regexp_count(unquoted, F.lit(",")) + 1).cast("int")
 
 
 def csv_files(lines: DataFrame, folders: tuple[str, ...], root: str = "landing/") -> DataFrame:
@@ -209,8 +214,7 @@ def csv_files(lines: DataFrame, folders: tuple[str, ...], root: str = "landing/"
 
 def csv_ragged_rows(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     """Lines whose field count differs from the most frequent count of their file."""
-    counted = csv_files(lines, folders).withColumn("n_fields", F.regexp_count(F.col("line"), F.lit(_CSV_FIELD)))
-    counted = counted.withColumn("n_fields", F.when(F.col("line") == "", 0).otherwise(F.col("n_fields")).cast("int"))
+    counted = csv_files(lines, folders).withColumn("n_fields", csv_field_count(F.col("line")))
     freq = counted.groupBy("path", "n_fields").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("path").orderBy(F.desc("n"), F.asc("n_fields"))
     expected = freq.withColumn("r", F.row_number().over(w)).where("r = 1").select(
