@@ -165,6 +165,24 @@ def json_type_conflicts(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame
     )
 
 
+def _inferred_json_schema(lines: DataFrame) -> T.StructType:
+    """Schema Spark's JSON reader infers for a column of JSON lines.
+
+    The lines are written once as text under the work root and read back
+    with the JSON reader, so inference runs on the executors.
+    """
+    from sluice import fs
+    from sluice.workspace import new_folder
+
+    spark = lines.sparkSession
+    folder = new_folder(spark, "json-lines")
+    try:
+        lines.write.text(folder)
+        return spark.read.json(folder).schema
+    finally:
+        fs.delete_created(spark, folder)
+
+
 def quarantine_json_lines(lines: DataFrame, folders: tuple[str, ...], namespace: str) -> DataFrame:
     """Split JSON lines into parsed objects and quarantined bad lines, per folder.
 
@@ -180,7 +198,7 @@ def quarantine_json_lines(lines: DataFrame, folders: tuple[str, ...], namespace:
     for name in folders:
         mine = marked.where(F.col("table_name") == name)
         good = mine.where("ok").select("line")
-        schema = spark.read.json(good.rdd.map(lambda r: r[0])).schema if not good.isEmpty() else None
+        schema = _inferred_json_schema(good) if not good.isEmpty() else None
         if schema is not None:
             parsed = good.select(F.from_json("line", schema).alias("r")).select("r.*")
             W.replace_table(parsed, f"{namespace}.{name}")
