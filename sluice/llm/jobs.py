@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import benchmark_overlap, byte_bpe, exact_copies
+from sluice.llm import benchmark_overlap, byte_bpe, exact_copies, language, near_copies, quality
 from sluice.plans.tables import read_table
 
 
@@ -46,3 +46,31 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def near_document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and which document stays."""
+    found = near_copies.near_copies(read_table(spark, sf_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "class_size", "kept")
+
+
+def held_out(parts: int, part: int) -> Column:
+    """True for the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = language.identify(docs, docs.where(~held_out(5, 0)))
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of each document, learned from three quarters of the labels."""
+    labels = read_table(spark, sf_dir, "labels").where(~held_out(4, 2))
+    found = quality.score_quality(read_table(spark, sf_dir, "documents"), labels)
+    return found.withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.coalesce(held_out(4, 2), F.lit(False)).alias("held_out"), "score",
+        F.col("accepted").cast("int").alias("predicted"))
