@@ -12,8 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import benchmark_overlap, byte_bpe, exact_copies, language, near_copies, quality
+from sluice.llm import (benchmark_overlap, byte_bpe, chat_format, exact_copies, language, line_runs, near_copies, quality,
+                        secret_scan, sharding)
+from sluice.llm.shared import store
 from sluice.plans.tables import read_table
+from sluice.workspace import new_folder
 
 
 def default_rank_file() -> str:
@@ -74,3 +77,44 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "doc_id").select(
         "doc_id", F.coalesce(held_out(4, 2), F.lit(False)).alias("held_out"), "score",
         F.col("accepted").cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents to shards in random order and report each one's place."""
+    shards = sharding.write_shards(read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus/shards"))
+    text = F.coalesce("record.text", F.lit(""))
+    return shards.select(
+        "record.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials in each document, as counts and places, starting from an empty ledger."""
+    found = secret_scan.scan_versions(read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus/secret-ledger"))
+    places = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    kinds = F.transform("findings", lambda f: f["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}")
+              for rule in secret_scan.RULES]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(places, 256).alias("base_sha256"),
+                        places.alias("spans"))
+
+
+def document_line_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document when passages that occur earlier in the corpus are deleted."""
+    cleaned = line_runs.without_repeated_runs(read_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("cuts", F.lit(0).cast("long"), lambda n, cut: n + cut["last_line"] - cut["first_line"] + 1)
+    return cleaned.select(F.col("id").alias("doc_id"), removed.alias("lines_removed"), "cuts",
+                          F.sha2("text", 256).alias("text_sha256"))
+
+
+def formatted_conversations(records: DataFrame) -> DataFrame:
+    """Format chat records and read turns and loss text back from the result; digests of both."""
+    formatted = store(chat_format.format_chats(records, id_col="conv_id").withColumn(
+        "content", F.col("formatted").cast("binary")), "formatted-chats")
+    turns = F.transform(chat_format.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    loss = F.array_join(F.transform("loss_mask", lambda span: chat_format.unescaped(
+        F.substring(F.col("content"), span["start"] + 1, span["bytes"]).cast("string"))), "")
+    return formatted.select(
+        F.col("id").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))

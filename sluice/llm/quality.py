@@ -27,6 +27,9 @@ TRAINING_ROWS, TRAINING_PARTS = 200_000, 8
 #: One part in five of the labelled rows calibrates the scores of a model that has not seen them.
 CALIBRATION_PARTS = 5
 
+#: With fewer labels than this, all of them serve both purposes.
+FEW_LABELS = 100
+
 GROUPS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\r\n", b".", b",", b"!?",
           b"'\"-:;()", b"#$%&*+/<=>@[\\]^_`{|}~", bytes(range(0x80, 0x100))]
 GROUP_OF_BYTE = np.zeros(256, np.int64)
@@ -111,22 +114,25 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` names documents of ``docs`` by id, with 1 for good and 0 for
     poor ones; null labels are skipped.  Only the text is used for a score.
-    Null texts count as empty and are scored like other texts.  When there are no labels of both
-    kinds, every score is the share of good labels, or 1 without any label.
+    Null texts count as empty and are scored like other texts.  When the labels
+    of these documents are not of both kinds, every score is the share of good
+    ones, or 1 without any label.
     """
     texts = id_and_text(docs, id_col, text_col)
     described = store(texts.mapInArrow(describe, f"id {texts.schema['id'].dataType.simpleString()}, stats array<double>"),
                       "text-statistics")
     known = labels.select(named(id_col).alias("id"), named(label_col).cast("double").alias("label")).dropna()
+    known = store(described.join(known, "id"), "labelled-statistics")
     total, mean = known.agg(F.count(F.lit(1)), F.avg("label")).first()
     if not total or mean in (0.0, 1.0):
         return described.select("id", F.lit(1.0 if mean is None else mean).alias("score")).withColumn(
             "accepted", F.col("score") >= ACCEPTED)
 
     draw = F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1_000_003)) / 1_000_003
-    known = store(described.join(known.where(draw < training_rows / total), "id"), "labelled-statistics")
-    calibrating = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_PARTS)) == 0
-    features, weights = fit_ridge(known.where(~calibrating))
+    known = known.where(draw < training_rows / total)
+    part = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_PARTS))
+    fitting, calibrating = (part > 0, part == 0) if total >= FEW_LABELS else (F.lit(True), F.lit(True))
+    features, weights = fit_ridge(known.where(fitting))
     curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(
         raw_scores(known.where(calibrating), features, weights, "label"))
     calibrated = curve.transform(raw_scores(described, features, weights, "id"))
