@@ -58,10 +58,10 @@ def repeated_runs(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.struct(F.col("first.line").alias("first_line"), F.col("line").alias("last_line"), F.col("n_behind").alias("n"),
                  (F.col("past") - F.col("first.before")).alias("words"), F.col("first.starting"), "ending").alias("run"))
     level = F.floor(F.log2("n")).cast("int")
-    runs = lines.select("id", "version", F.inline(F.array(here, there))).select("id", "version", "run.*").where(
+    runs = store(lines.select("id", "version", F.inline(F.array(here, there))).select("id", "version", "run.*").where(
         F.col("words") >= min_words).select(
         "id", "version", "first_line", "last_line", "n", "words",
-        F.get("starting", level).alias("head"), F.get("ending", level).alias("tail"))
+        F.get("starting", level).alias("head"), F.get("ending", level).alias("tail")), "line-runs")
 
     content = ["n", "words", "head", "tail"]
     place = F.struct("id", "version", "first_line")
