@@ -98,6 +98,7 @@ def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kept = F.flatten(F.transform(F.sequence(F.lit(0), n_cuts), lambda n: F.slice(
         F.col("lines"), F.coalesce(F.get("cuts", n - 1)["last_line"] + 2, F.lit(1)),
         F.coalesce(F.get("cuts", n)["first_line"], F.size("lines")) - F.coalesce(F.get("cuts", n - 1)["last_line"] + 1, F.lit(0)))))
-    cut = texts.join(cuts, ["id", "version"], "left").withColumn("lines", F.when(F.col("cuts").isNotNull(), lines))
+    # The cuts grow with the corpus, so this is a merge join at every size and never relies on a broadcast.
+    cut = texts.join(cuts.hint("merge"), ["id", "version"], "left").withColumn("lines", F.when(F.col("cuts").isNotNull(), lines))
     return cut.select("id", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
                       F.coalesce("cuts", F.array().cast(cuts.schema["cuts"].dataType)).alias("cuts"))

@@ -31,6 +31,10 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs``, all columns, whose id is not in ``dropped.id``."""
+    """The rows of ``docs``, all columns, whose id is not in ``dropped.id``.
+
+    The dropped ids grow with the corpus, so this is a merge join at every size
+    and never relies on a broadcast.
+    """
     gone = dropped.select(F.col("id").alias("__dropped_id"))
-    return docs.join(gone, named(id_col) == F.col("__dropped_id"), "left_anti")
+    return docs.join(gone.hint("merge"), named(id_col) == F.col("__dropped_id"), "left_anti")
