@@ -279,7 +279,7 @@ def largest_tables(meta_tables: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def fk_load_order(meta_tables: DataFrame, constraints: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def fk_load_order(meta_tables: DataFrame, constraints: DataFrame) -> DataFrame:
     """Load level of every table so that referenced tables load first.
 
     Level 0 has no foreign keys to known tables; otherwise 1 + the greatest
@@ -302,7 +302,7 @@ def fk_load_order(meta_tables: DataFrame, constraints: DataFrame, max_levels: in
     has_out = edges.select(*_TABLE_KEY).distinct()
     resolved = nodes.join(has_out, _TABLE_KEY, "left_anti").withColumn("load_level", F.lit(0))
     resolved = resolved.checkpoint()
-    for _ in range(max_levels):
+    while True:
         ref_levels = resolved.select(*scope, F.col("table_name").alias("ref"), F.col("load_level").alias("ref_level"))
         status = (
             edges.join(ref_levels, scope + ["ref"], "left")

@@ -27,8 +27,6 @@ from sluice.operators import sinks as W
 from sluice.workspace import ensure_namespace, qualified
 
 RUN_COLUMN = "run_at"
-# Largest number of runs whose marks are broadcast to the row-level join.
-MAX_BROADCAST_RUNS = 1_000_000
 
 
 # ------------------------------------------------------------ one real run
@@ -104,9 +102,15 @@ def append_rows_as_run(rows: DataFrame, target: str, run_key: str) -> int:
 
 # ------------------------------------------------------- whole schedule
 
+def hour_of(time: F.Column) -> F.Column:
+    """The full hour of a timestamp without time zone, in any session time zone."""
+    time = time.cast("timestamp_ntz")
+    return time - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.date_part(F.lit("SECOND"), time))
+
+
 def first_run(extracted: F.Column, start: dt.datetime) -> F.Column:
     """First hourly run at or after ``start`` that sees a row (extracted < run)."""
-    nxt = F.date_trunc("hour", extracted).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+    nxt = hour_of(extracted) + F.expr("INTERVAL 1 HOUR")
     return F.greatest(nxt, F.lit(start).cast("timestamp_ntz"))
 
 
@@ -121,13 +125,10 @@ def replay_schedule(source: DataFrame, cursor: str, start: dt.datetime,
                     extracted: str = "extracted_at") -> DataFrame:
     """Each source row with its first run, the mark then, and whether it is appended.
 
-    The per-run table has one row per hour of the source's span; it is
-    broadcast only after its size is checked, otherwise joined by shuffle.
+    The per-run table has one row per hour of the source's span.
     """
     rows = source.withColumn("_first_run", first_run(F.col(extracted), start))
     marks = _marks_per_run(rows, cursor)
-    n_runs = marks.count()
-    marks = F.broadcast(marks) if n_runs <= MAX_BROADCAST_RUNS else marks
     joined = rows.join(marks, "_first_run", "left")
     appended = F.col(cursor).isNotNull() & (F.col("_mark").isNull() | (F.col(cursor) > F.col("_mark")))
     return joined.withColumn("_appended", appended)
@@ -136,7 +137,7 @@ def replay_schedule(source: DataFrame, cursor: str, start: dt.datetime,
 def schedule_end(source: DataFrame, extracted: str = "extracted_at"):
     """Last run: the first whole hour after the greatest extraction time."""
     return source.agg(
-        (F.date_trunc("hour", F.max(extracted)).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("e")
+        (hour_of(F.max(extracted)) + F.expr("INTERVAL 1 HOUR")).alias("e")
     ).first()[0]
 
 

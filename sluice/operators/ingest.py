@@ -15,6 +15,7 @@ import hashlib
 import threading
 import time
 import uuid
+from collections import Counter
 from dataclasses import dataclass, field
 from typing import Callable, Iterable
 
@@ -89,13 +90,9 @@ def _load_one(spark: SparkSession, task: TableTask, run_id: str | None, group: s
 
 def _publish(df: DataFrame, task: TableTask, run_id: str | None,
              progress: Callable[[str, TableTask], None] | None) -> int:
-    """Stage and publish one table; with a run id, a repeated run is idempotent."""
+    """Stage and publish one table; repeating it with the same run id changes nothing."""
     spark = df.sparkSession
-    if run_id is None:
-        rows = W.replace_table(df, task.target)
-        if progress:
-            progress("published", task)
-        return rows
+    run_id = run_id or uuid.uuid4().hex
     ns, table = W.split_name(task.target)
     base = W.ensure_namespace(spark, ns)
     folder = f"{base}/{table}/{W.VERSION_PREFIX}{_staged_name(run_id, task)}"
@@ -126,8 +123,12 @@ def run_tasks(spark: SparkSession, tasks: Iterable[TableTask], threads: int = 4,
     tasks = list(tasks)
     outcomes: dict[str, Outcome] = {}
     runnable = []
+    sharing = Counter(t.target.lower() for t in tasks if t.status is None)
     for t in tasks:
-        if t.status is not None:
+        if t.status is None and sharing[t.target.lower()] > 1:
+            outcomes[t.target + "\x00" + t.table_name] = Outcome(
+                t.table_name, t.target, t.format, FAILED, None, t.files_ignored, "several tables would load into this target")
+        elif t.status is not None:
             outcomes[t.target + "\x00" + t.table_name] = Outcome(
                 t.table_name, t.target, t.format, t.status, None, t.files_ignored, t.error)
         else:

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import fs
 from sluice.workspace import ensure_namespace, qualified
@@ -47,10 +48,8 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(qualified(ns, table)):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(ns, table)}").collect()
-    for r in rows:
-        if r[0] == "Location":
-            return r[1]
-    return None
+    details = [r[0] for r in rows].index("# Detailed Table Information")  # the table's own columns stand above
+    return next((r[1] for r in rows[details:] if r[0] == "Location"), None)
 
 
 def _version_dir(spark: SparkSession, name: str) -> str:
@@ -59,16 +58,6 @@ def _version_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{table}/{VERSION_PREFIX}{uuid.uuid4().hex}"
 
 
-def _is_own_version(spark: SparkSession, name: str, location: str | None) -> bool:
-    if not location:
-        return False
-    ns, table = split_name(name)
-    base = ensure_namespace(spark, ns)
-    tail = location.rstrip("/").rsplit("/", 1)[-1]
-    parent = location.rstrip("/").rsplit("/", 1)[0]
-    return tail.startswith(VERSION_PREFIX) and _strip_scheme(parent) == _strip_scheme(f"{base}/{table}")
-
-
 def _strip_scheme(path: str) -> str:
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
@@ -86,34 +75,38 @@ def stage(df: DataFrame, folder: str, fmt: str = "parquet", options: dict | None
         raise
 
 
-def _create_external(spark: SparkSession, name: str, folder: str, schema_ddl: str) -> None:
-    ns, table = split_name(name)
-    spark.sql(
-        f"CREATE TABLE {qualified(ns, table)} ({schema_ddl}) USING parquet LOCATION '{folder}'"
-    )
+def _create_external(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
+    spark.catalog.createTable(qualified(*split_name(name)), path=folder, source="parquet", schema=schema)
 
 
-def _schema_ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema.fields)
+#: Folders that this process published, by table, newest last.
+_published: dict[str, list[str]] = {}
 
 
 def publish_folder(spark: SparkSession, name: str, folder: str, df_schema_source: DataFrame) -> None:
-    """Point ``name`` at a fully written version folder, replacing rows and schema."""
+    """Point ``name`` at a fully written version folder, replacing rows and schema.
+
+    A table with another schema is first created under a passing name, so the
+    old table is dropped only when its replacement exists.  The version before
+    stays for queries that still read it; of the older ones, those that this
+    process published are removed.
+    """
     ns, table = split_name(name)
-    ident = qualified(ns, table)
-    old = table_location(spark, name)
-    if old is None:
-        _create_external(spark, name, folder, _schema_ddl(df_schema_source))
+    ident, schema = qualified(ns, table), df_schema_source.schema
+    if table_location(spark, name) is None:
+        _create_external(spark, name, folder, schema)
+    elif spark.table(ident).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{folder}'")
     else:
-        current = spark.table(ident).schema
-        if current.simpleString() == df_schema_source.schema.simpleString():
-            spark.sql(f"ALTER TABLE {ident} SET LOCATION '{folder}'")
-        else:
-            spark.sql(f"DROP TABLE {ident}")
-            _create_external(spark, name, folder, _schema_ddl(df_schema_source))
-    spark.catalog.refreshTable(f"{ns}.{table}")
-    if old and _is_own_version(spark, name, old) and old.rstrip("/") != folder.rstrip("/"):
-        fs.delete_created(spark, old)
+        passing = f"next_{uuid.uuid4().hex}"
+        _create_external(spark, f"{ns}.{passing}", folder, schema)
+        spark.sql(f"DROP TABLE {ident}")
+        spark.sql(f"ALTER TABLE {qualified(ns, passing)} RENAME TO {ident}")
+    spark.catalog.refreshTable(ident)
+    versions = _published.setdefault(name, [])
+    versions.append(folder)
+    while len(versions) > 2:
+        fs.delete_created(spark, versions.pop(0))
 
 
 def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF_NEEDED) -> int | None:

@@ -25,6 +25,7 @@ from sluice.sources import files as S
 def digest(df: DataFrame) -> DataFrame:
     """Row count and an order-independent checksum of all rows (one row)."""
     cols = [F.col(f"`{c}`") for c in df.columns]
+    cols += [c.isNull() for c in cols]  # hashes skip nulls, so their places are hashed too
     h1 = F.xxhash64(*cols).cast("decimal(38,0)")
     h2 = F.hash(*cols).cast("decimal(38,0)")
     return df.agg(
@@ -213,14 +214,14 @@ def quarantine_json_lines(lines: DataFrame, folders: tuple[str, ...], namespace:
 
 # ------------------------------------------------------------ CSV
 
-# A quoted section opening a field (after the line start or a comma): the
-# quote, any text with doubled quotes, then the closing quote or line end.
-_CSV_QUOTED = r'(^|,)"(?:[^"]|"")*(?:"|$)'
+# A quoted section opening a field (after the line start or a comma), once
+# doubled quotes are gone: the quote, any text, then the closing quote or line end.
+_CSV_QUOTED = r'(^|,)"[^"]*+(?:"|$)'
 
 
 def csv_field_count(line):
     """Fields of a CSV line under RFC 4180 quoting (0 for an empty line)."""
-    unquoted = F.regexp_replace(line, _CSV_QUOTED, "$1")
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _CSV_QUOTED, "$1")
     return F.when(line == "", F.lit(0)).otherwise(F.regexp_count(unquoted, F.lit(",")) + 1).cast("int")
 
 
@@ -246,7 +247,7 @@ def csv_ragged_rows(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
 def csv_header_rows(lines: DataFrame, folders: tuple[str, ...]) -> DataFrame:
     """Files whose first line's first field is not an optionally signed integer."""
     first = csv_files(lines, folders).where(F.col("line_no") == 1)
-    quoted = F.regexp_replace(F.regexp_extract("line", r'^"((?:[^"]|"")*)"', 1), '""', '"')
+    quoted = F.regexp_extract("line", r'^"([^"]*+)"(?!")', 1)  # a field with a quote in it is no number
     plain = F.regexp_extract("line", r"^([^,]*)", 1)
     field = F.trim(F.when(F.col("line").startswith('"'), quoted).otherwise(plain))
     return first.where(~field.rlike(r"^[+-]?[0-9]+$")).select("path", "line")

@@ -70,7 +70,16 @@ def read_json(spark: SparkSession, folder: str, schema: T.StructType | str | Non
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str | None = None,
              options: dict | None = None) -> DataFrame:
-    """Header-less CSV as positional strings, RFC 4180 quoting, values untrimmed."""
+    """Header-less CSV as positional strings, RFC 4180 quoting, values untrimmed.
+
+    Without a schema, the longest line of all files gives the number of columns.
+    """
+    if schema is None and not options:
+        from sluice.operators.validation import csv_field_count
+
+        lines = spark.read.option("pathGlobFilter", format_glob("csv")).text(escape_glob(folder))
+        width = lines.agg(F.max(csv_field_count(F.col("value")))).first()[0] or 0
+        schema = ", ".join(f"_c{n} string" for n in range(width)) or None
     reader = spark.read.options(escape='"', pathGlobFilter=format_glob("csv"), **(options or {}))
     if schema is not None:
         reader = reader.schema(schema)

@@ -9,7 +9,6 @@ folder created and registered as the checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="sluice-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -62,7 +63,3 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> str:
     rows = spark.sql(f"DESCRIBE NAMESPACE {quote_ident(namespace)}").collect()
     info = {r[0]: r[1] for r in rows}
     return info.get("Location", f"{work_root(spark)}/warehouse/{namespace}.db").rstrip("/")
-
-
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(to_local(path))

@@ -59,3 +59,16 @@ def test_empty_table_reads_as_typed_zero_rows(spark):
     W.save_table(_rows(spark, []), "t_sinks.h", W.TRUNCATE)
     t = W.read_table(spark, "t_sinks.h")
     assert t.count() == 0 and t.schema.simpleString() == "struct<id:bigint,v:string>"
+
+
+def test_a_changed_schema_replaces_the_table_only_when_it_can_be_created(spark):
+    W.save_table(spark.range(3).selectExpr("id", "'x' as Location"), "t_safe.kept")
+    assert W.table_location(spark, "t_safe.kept").rsplit("/", 1)[1].startswith("v-")
+    nested = spark.range(2).selectExpr("id", "named_struct('user-id', id, 'a b', 'y') as `odd-name`")
+    W.save_table(nested, "t_safe.kept")
+    assert [r["odd-name"]["user-id"] for r in W.read_table(spark, "t_safe.kept").orderBy("id").collect()] == [0, 1]
+
+    broken = spark.range(2).selectExpr("id", "id as ID2").toDF("same", "SAME")
+    with pytest.raises(Exception):
+        W.save_table(broken, "t_safe.kept")
+    assert W.read_table(spark, "t_safe.kept").count() == 2
