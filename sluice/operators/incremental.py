@@ -3,8 +3,8 @@
 ``append_above_mark`` is one scheduled run: it reads the mark (the greatest
 cursor value) from the target table itself, reads only source rows above it
 (the filter reaches the scan), and appends them as one atomic run folder.
-A run that stops before it publishes leaves nothing visible, and running the
-same run time again replaces its own unpublished leftovers.
+A run that stops before it publishes leaves nothing visible.  ``catch_up``
+does the work of many missed hourly runs at once.
 
 ``replay_schedule`` gives, for a whole schedule of hourly runs over a source
 that grows by ``extracted_at``, exactly the rows those runs append, and the
@@ -18,6 +18,7 @@ and never otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,21 +30,14 @@ from sluice.workspace import ensure_namespace, qualified
 RUN_COLUMN = "run_at"
 
 
-# ------------------------------------------------------------ one real run
-
-def _run_folder(spark: SparkSession, target: str, run_at: dt.datetime) -> str:
-    ns, table = W.split_name(target)
-    base = ensure_namespace(spark, ns)
-    return f"{base}/{table}/data/run={run_at:%Y%m%dT%H%M%S}"
-
+# ------------------------------------------------------------- real runs
 
 def create_incremental_target(spark: SparkSession, target: str, schema_ddl: str) -> None:
     """An empty append-only table whose runs are added as complete folders."""
     ns, table = W.split_name(target)
-    ensure_namespace(spark, ns)
+    base = ensure_namespace(spark, ns)
     if spark.catalog.tableExists(qualified(ns, table)):
         return
-    base = ensure_namespace(spark, ns)
     spark.sql(
         f"CREATE TABLE {qualified(ns, table)} ({schema_ddl}, {RUN_COLUMN} timestamp_ntz, run string) "
         f"USING parquet PARTITIONED BY (run) LOCATION '{base}/{table}/data'"
@@ -54,50 +48,60 @@ def read_mark(spark: SparkSession, target: str, cursor: str):
     return W.read_table(spark, target).agg(F.max(cursor)).first()[0]
 
 
-def append_above_mark(source: DataFrame, target: str, cursor: str, run_at: dt.datetime,
-                      visible: F.Column | None = None, fail_before_publish: bool = False) -> int:
-    """One incremental run: append source rows whose ``cursor`` exceeds the target's mark.
+def _above_mark(source: DataFrame, target: str, cursor: str) -> DataFrame:
+    """The source rows newer than the target; the filter reaches the source's scan."""
+    mark = read_mark(source.sparkSession, target, cursor)
+    return source.where(F.col(cursor).isNotNull() if mark is None else F.col(cursor) > F.lit(mark))
 
-    ``visible`` optionally restricts the source to what exists at ``run_at``.
-    The rows are written to the run's own partition folder and the partition
-    is registered only after the folder is complete; an earlier unfinished
-    attempt of the same run is removed first.  Returns the rows appended.
-    """
-    spark = source.sparkSession
+
+def _add_run(rows: DataFrame, target: str, run_at: dt.datetime, fail_before_publish: bool) -> int:
+    """Write a run to a folder of its own and register it once it is complete."""
+    spark = rows.sparkSession
     ns, table = W.split_name(target)
     run_key = f"{run_at:%Y%m%dT%H%M%S}"
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified(ns, table)}").collect()}
-    if f"run={run_key}" in parts:
-        return 0
-    folder = _run_folder(spark, target, run_at)
-    fs.delete_created(spark, folder)
-    mark = read_mark(spark, target, cursor)
-    rows = source if visible is None else source.where(visible)
-    rows = rows.where(F.col(cursor).isNotNull())
-    if mark is not None:
-        rows = rows.where(F.col(cursor) > F.lit(mark))
-    out = rows.withColumn(RUN_COLUMN, F.lit(run_at).cast("timestamp_ntz"))
-    counted, counter = W._with_row_count(out)
-    counted.write.mode("overwrite").parquet(folder)
+    folder = f"{ensure_namespace(spark, ns)}/{table}/data/{run_key}-{uuid.uuid4().hex}"
+    counted, counter = W._with_row_count(rows)
+    W.stage(counted, folder)
     if fail_before_publish:
+        fs.delete_created(spark, folder)
         raise InterruptedError(f"run {run_key} stopped before publishing")
     spark.sql(f"ALTER TABLE {qualified(ns, table)} ADD PARTITION (run='{run_key}') LOCATION '{folder}'")
-    spark.catalog.refreshTable(f"{ns}.{table}")
+    spark.catalog.refreshTable(qualified(ns, table))
     return counter()
 
 
-def append_rows_as_run(rows: DataFrame, target: str, run_key: str) -> int:
-    """Add already-decided rows (with their ``run_at``) as one atomic run partition."""
-    spark = rows.sparkSession
-    ns, table = W.split_name(target)
-    base = ensure_namespace(spark, ns)
-    folder = f"{base}/{table}/data/run={run_key}"
-    fs.delete_created(spark, folder)
-    counted, counter = W._with_row_count(rows)
-    counted.write.mode("overwrite").parquet(folder)
-    spark.sql(f"ALTER TABLE {qualified(ns, table)} ADD PARTITION (run='{run_key}') LOCATION '{folder}'")
-    spark.catalog.refreshTable(qualified(ns, table))
-    return counter()
+def _has_run(spark: SparkSession, target: str, run_at: dt.datetime) -> bool:
+    found = spark.sql(f"SHOW PARTITIONS {qualified(*W.split_name(target))} PARTITION (run='{run_at:%Y%m%dT%H%M%S}')")
+    return not found.isEmpty()
+
+
+def append_above_mark(source: DataFrame, target: str, cursor: str, run_at: dt.datetime,
+                      visible: F.Column | None = None, fail_before_publish: bool = False) -> int:
+    """One incremental run: append source rows whose ``cursor`` exceeds the target's mark.
+
+    ``visible`` optionally restricts the source to what exists at ``run_at``.
+    A run that is in the target already adds nothing.  Returns the rows appended.
+    """
+    if _has_run(source.sparkSession, target, run_at):
+        return 0
+    rows = _above_mark(source if visible is None else source.where(visible), target, cursor)
+    return _add_run(rows.withColumn(RUN_COLUMN, F.lit(run_at).cast("timestamp_ntz")), target, run_at,
+                    fail_before_publish)
+
+
+def catch_up(source: DataFrame, target: str, cursor: str, start: dt.datetime, until: dt.datetime,
+             extracted: str = "extracted_at", fail_before_publish: bool = False) -> int:
+    """Make up for all hourly runs from the target's last one to ``until`` in one job.
+
+    The target ends up as if each hour's run had been executed on its own:
+    ``run_at`` is the hour that would have loaded the row, and rows which those
+    runs would have missed stay out.  ``start`` is the first hour of the schedule.
+    """
+    if _has_run(source.sparkSession, target, until):
+        return 0
+    visible = source.where(F.col(extracted) < F.lit(until).cast("timestamp_ntz"))
+    return _add_run(appended_rows(_above_mark(visible, target, cursor), cursor, start), target, until,
+                    fail_before_publish)
 
 
 # ------------------------------------------------------- whole schedule

@@ -27,6 +27,7 @@ from sluice.functions import paths as P
 from sluice.operators import discovery as D
 from sluice.operators import sinks as W
 from sluice.sources import files as S
+from sluice.sources import jdbc as J
 from sluice.sources.listing import list_objects, qualify
 
 LOADED, SKIPPED, FAILED, TIMED_OUT = "loaded", "skipped", "failed", "timed_out"
@@ -186,7 +187,9 @@ def plan_landing_zone(spark: SparkSession, root: str, namespace: str = "raw_land
     only the per-folder result (one row per table) is collected.
     """
     root_q = qualify(spark, root).rstrip("/") + "/"
-    listing = listing if listing is not None else list_objects(spark, root_q)
+    if listing is None:  # Spark lists no marker files, so the folders themselves are added as placeholders
+        folders = [(f"{folder.rstrip('/')}/",) for folder in fs.child_dirs(spark, root_q)]
+        listing = list_objects(spark, root_q).select("path").unionByName(spark.createDataFrame(folders, "path string"))
     formats = D.infer_folder_format(listing, root_q)
     names = D.sanitize_target_names(D.discover_folders(listing, root_q))
     annotated = D.annotate_paths(listing, root_q)
@@ -243,9 +246,10 @@ def _folder_reader(spark: SparkSession, folder: str, fmt: str, table_name: str)
 
 def ingest_landing_zone(spark: SparkSession, root: str, namespace: str = "raw_landing", threads: int = 4,
                         timeout_seconds: float | None = None, run_id: str | None = None,
-                        progress: Callable[[str, TableTask], None] | None = None) -> DataFrame:
-    """Load every folder below ``root`` into ``namespace.<folder>`` and report each."""
-    plan = plan_landing_zone(spark, root, namespace)
+                        progress: Callable[[str, TableTask], None] | None = None,
+                        tables: list[str] | None = None) -> DataFrame:
+    """Load every folder below ``root``, or those named in ``tables``, into ``namespace.<folder>`` and report each."""
+    plan = [p for p in plan_landing_zone(spark, root, namespace) if tables is None or p["table_name"] in tables]
     with S.legacy_xml_parser(spark):
         return run_tasks(spark, landing_tasks(spark, plan), threads, timeout_seconds, run_id, progress,
                          source_type="gs")
@@ -267,49 +271,27 @@ def _sanitize(name: str) -> str:
 
 # ------------------------------------------------------------- databases
 
-# Numeric types a table can be range-partitioned on.
-_NUMERIC_KEY_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "numeric", "decimal")
+def ingest_database(spark: SparkSession, url: str, namespace: str, tables: Iterable[J.SourceTable], threads: int = 4,
+                    num_partitions: int = 4, timeout_seconds: float | None = None,
+                    options: dict | None = None) -> DataFrame:
+    """Snapshot discovered tables and views of a live database into ``namespace``.
 
-
-def ingest_database(spark: SparkSession, url: str, namespace: str, catalog: DataFrame,
-                    key_types: DataFrame | None = None, threads: int = 4, num_partitions: int = 4,
-                    timeout_seconds: float | None = None, options: dict | None = None,
-                    quote: str = '"') -> DataFrame:
-    """Snapshot every table and view of a discovered catalog into ``namespace``.
-
-    ``catalog`` has database_name, table_schema, table_name, table_type and
-    primary_key (as from the discovery operators).  A table whose single key
-    column is numeric (per ``key_types``: table_name, column_name, data_type)
-    is read in ``num_partitions`` range partitions.  Views are copied as
-    tables.  Returns the report with the table type and key of each table.
+    ``tables`` comes from :func:`sluice.sources.jdbc.discover`.  A table with a
+    numeric column in its primary key is read in ``num_partitions`` ranges.
+    Views are copied as tables.  Returns the report with the table type and key
+    of each table.
     """
-    from sluice.sources import jdbc as J
-
-    entries = catalog.collect()
-    numeric = set()
-    if key_types is not None:
-        for r in key_types.collect():
-            if str(r["data_type"]).lower().split("(")[0].strip() in _NUMERIC_KEY_TYPES:
-                numeric.add((r["table_name"], r["column_name"]))
-    tasks = []
-    for e in entries:
-        keys = [k for k in (e["primary_key"] or "").split(",") if k]
-        part = keys[0] if len(keys) == 1 and (e["table_name"], keys[0]) in numeric else None
-        qualified_name = f"{quote}{e['table_schema']}{quote}.{quote}{e['table_name']}{quote}"
-        column = f"{quote}{part}{quote}" if part else None
+    tasks, described = [], []
+    for table in tables:
+        split = table.quoted(table.split_column) if table.split_column else None
         task = TableTask(
-            e["table_name"], f"{namespace}.{_sanitize(e['table_name'])}",
-            (lambda q=qualified_name, c=column: J.read_table(spark, url, q, c, num_partitions, options)),
-            format="jdbc",
-        )
-        task.extra = {"table_type": e["table_type"], "primary_key": e["primary_key"] or ""}
+            table.name, f"{namespace}.{_sanitize(table.name)}",
+            (lambda t=table, c=split: J.read_table(spark, url, t.reference, c, num_partitions, options)), format="jdbc")
         tasks.append(task)
+        described.append((task.table_name, task.target, table.kind, ",".join(table.primary_key)))
     report = run_tasks(spark, tasks, threads, timeout_seconds, source_type="jdbc")
-    meta = spark.createDataFrame(
-        [(t.target, t.extra["table_type"], t.extra["primary_key"]) for t in tasks],
-        "target string, table_type string, primary_key string",
-    )
-    return report.join(meta, "target", "left")
+    described = spark.createDataFrame(described, "table_name string, target string, table_type string, primary_key string")
+    return report.join(described, ["table_name", "target"], "left")
 
 
 # --------------------------------------------------------- configured steps

@@ -52,7 +52,8 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return next((r[1] for r in rows[details:] if r[0] == "Location"), None)
 
 
-def _version_dir(spark: SparkSession, name: str) -> str:
+def version_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for the next version of a table."""
     ns, table = split_name(name)
     base = ensure_namespace(spark, ns)
     return f"{base}/{table}/{VERSION_PREFIX}{uuid.uuid4().hex}"
@@ -130,7 +131,7 @@ def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF
 def replace_table(df: DataFrame, name: str) -> int:
     """Stage the whole result in a new version folder, then publish it."""
     spark = df.sparkSession
-    folder = _version_dir(spark, name)
+    folder = version_folder(spark, name)
     counted, counter = _with_row_count(df)
     stage(counted, folder)
     try:

@@ -52,12 +52,35 @@ def account_daily_net(spark: SparkSession, folder: str) -> DataFrame:
     return PR.account_daily_net(current)
 
 
+def _load_incrementally(ledger: DataFrame, target: str, cursor: str, stop_once: bool = False) -> DataFrame:
+    """Fill ``target`` in two goes, the second of which starts from the mark that the first one left.
+
+    With ``stop_once`` each go is first stopped before it publishes, then started again.
+    """
+    spark = ledger.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    I.create_incremental_target(spark, target, ", ".join(
+        f"`{field.name}` {field.dataType.simpleString()}" for field in ledger.schema.fields))
+    end = I.schedule_end(ledger)
+    if end is not None:
+        halfway = SCHEDULE_START + dt.timedelta(hours=(end - SCHEDULE_START) // dt.timedelta(hours=2))
+        for until in sorted({max(halfway, SCHEDULE_START), max(end, SCHEDULE_START)}):
+            for stopped in (True, False) if stop_once else (False,):
+                try:
+                    I.catch_up(ledger, target, cursor, SCHEDULE_START, until, fail_before_publish=stopped)
+                except InterruptedError:
+                    pass
+    return W.read_table(spark, target).drop("run")
+
+
 def ingest_incremental_time(spark: SparkSession, folder: str) -> DataFrame:
-    return I.appended_rows(_ledger(spark, folder), "updated_at", SCHEDULE_START)
+    """Append the entries updated since the last load, as an hourly schedule does."""
+    return _load_incrementally(_ledger(spark, folder), "wh.ledger_by_time", "updated_at")
 
 
 def ingest_incremental_key(spark: SparkSession, folder: str) -> DataFrame:
-    return I.appended_rows(_ledger(spark, folder), "entry_id", SCHEDULE_START)
+    """Append the entries with new ids, as an hourly schedule does."""
+    return _load_incrementally(_ledger(spark, folder), "wh.ledger_by_key", "entry_id")
 
 
 def late_rows_below_mark(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,38 +180,52 @@ def warehouse_select(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(CURRENCY_TOTALS_SQL)
 
 
-# Runs executed one by one at the end of the schedule in the restart job.
-LIVE_RUNS = 3
+def resume_incremental_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """The load by time, stopped before each publication and started again; no row is lost or doubled."""
+    return _load_incrementally(_ledger(spark, folder), "wh.ledger_resumed", "updated_at", stop_once=True)
+
+
+def ledger_entry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that an entry has had, with the time it held."""
+    return V.history(_ledger(spark, folder), "entry_id", F.coalesce("updated_at", "created_at"),
+                     ["extracted_at", "amount", "memo", "account_id", "entry_type", "currency"],
+                     ["account_id", "entry_type", "amount", "currency", "memo"])
+
+
+ENTRY_HISTORY_SQL = """
+WITH timed AS (SELECT *, coalesce(updated_at, created_at) AS valid_from FROM ledger_rows),
+picked AS (SELECT * FROM timed QUALIFY row_number() OVER (
+  PARTITION BY entry_id, valid_from ORDER BY extracted_at DESC NULLS LAST, amount DESC NULLS LAST,
+  memo COLLATE "C" DESC NULLS LAST, account_id DESC NULLS LAST, entry_type COLLATE "C" DESC NULLS LAST,
+  currency COLLATE "C" DESC NULLS LAST) = 1),
+linked AS (SELECT *, row(account_id, entry_type, amount, currency, memo) AS state,
+           lag(row(account_id, entry_type, amount, currency, memo)) OVER (PARTITION BY entry_id ORDER BY valid_from) AS earlier,
+           row_number() OVER (PARTITION BY entry_id ORDER BY valid_from) AS n FROM picked),
+changes AS (SELECT * FROM linked WHERE n = 1 OR state IS DISTINCT FROM earlier)
+SELECT entry_id, account_id, entry_type, amount, currency, memo, valid_from,
+       lead(valid_from) OVER (PARTITION BY entry_id ORDER BY valid_from) AS valid_to
+FROM changes
+"""
 
 
-def resume_incremental_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Incremental load whose last runs execute live, one of them stopped and restarted.
+def sync_ledger_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a copy of the ledger without the entries that its source deleted.
 
-    Runs before the last ``LIVE_RUNS`` hours are applied from the set-based
-    replay; each remaining hour runs :func:`append_above_mark`, which reads
-    the mark from the target, appends only newer rows and publishes its run
-    atomically.  The first live run is stopped after writing and before
-    publishing, then started again for the same hour.
+    All entries are merged first, then all delete markers, then both again,
+    which changes nothing.
     """
-    ledger = _ledger(spark, folder)
-    end = I.schedule_end(ledger)
-    live_start = end - dt.timedelta(hours=LIVE_RUNS - 1)
-    target = "wh.ledger_incremental"
+    ledger, markers = _ledger(spark, folder), read_table(spark, folder, "ledger_deletes")
+    target = "wh.ledger_synced"
     spark.sql(f"DROP TABLE IF EXISTS {target}")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ledger.schema.fields)
-    I.create_incremental_target(spark, target, ddl)
-    earlier = I.appended_rows(ledger, "updated_at", SCHEDULE_START).where(F.col("run_at") < F.lit(live_start))
-    I.append_rows_as_run(earlier, target, "replayed")
-    run = live_start
-    stopped = False
-    while run <= end:
-        visible = F.col("extracted_at") < F.lit(run).cast("timestamp_ntz")
-        if not stopped:
-            stopped = True
-            try:
-                I.append_above_mark(ledger, target, "updated_at", run, visible, fail_before_publish=True)
-            except InterruptedError:
-                pass
-        I.append_above_mark(ledger, target, "updated_at", run, visible)
-        run += dt.timedelta(hours=1)
-    return W.read_table(spark, target).drop("run")
+    spark.sql(f"DROP TABLE IF EXISTS {target}{V.DELETED_SUFFIX}")
+    for rows, deletes in ((ledger, markers.limit(0)), (ledger.limit(0), markers), (ledger, markers)):
+        V.merge_with_deletes(rows, deletes, target)
+    return W.read_table(spark, target)
+
+
+SYNCED_ENTRIES_SQL = """
+WITH latest AS (""" + LATEST_ENTRY_VERSIONS_SQL + """),
+gone AS (SELECT entry_id, max(deleted_at) AS deleted_at FROM ledger_deletes GROUP BY entry_id)
+SELECT latest.* EXCLUDE (versions) FROM latest LEFT JOIN gone USING (entry_id)
+WHERE gone.deleted_at IS NULL OR gone.deleted_at < latest.updated_at
+"""

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sluice.operators import discovery as D
 from sluice.operators import ingest as I
 from sluice.operators import steps as S
 from sluice.plans.tables import read_table
@@ -29,20 +27,20 @@ def default_runners(spark: SparkSession):
 
     def jdbc(step: dict) -> DataFrame:
         opts = {"user": step.get("user_name") or "", "password": step.get("password") or ""}
-        meta = J.read_query(spark, step["url"],
-                            "SELECT table_catalog, table_schema, table_name, table_type FROM information_schema.tables",
-                            opts)
-        catalog = D.discover_postgres_tables(meta.withColumn("source_id", F.lit(step["step_id"]))
-                                             .withColumn("source_kind", F.lit("postgresql")))
-        catalog = catalog.withColumn("primary_key", F.lit(""))
-        return I.ingest_database(spark, step["url"], _namespace(step["target"]), catalog, threads=step["threads"],
+        schema = "public" if step["url"].startswith("jdbc:postgresql:") else None
+        tables = J.choose(J.discover(spark, step["url"], schema, opts), step.get("source_database"), step.get("tables"))
+        return I.ingest_database(spark, step["url"], _namespace(step["target"]), tables, threads=step["threads"],
                                  timeout_seconds=60.0 * step["timeout"], options=opts)
 
     def gs(step: dict) -> DataFrame:
         return I.ingest_landing_zone(spark, step["url"], _namespace(step["target"]), threads=step["threads"],
-                                     timeout_seconds=60.0 * step["timeout"])
+                                     timeout_seconds=60.0 * step["timeout"], tables=step.get("tables"))
 
     def mongodb(step: dict) -> DataFrame:
+        if step["url"].startswith("mongodb"):
+            return I.ingest_custom_source(
+                spark, lambda: C.named_collections(step), lambda name: C.read_live_collection(spark, step, name),
+                _namespace(step["target"]), threads=step["threads"], timeout_seconds=60.0 * step["timeout"])
         return C.ingest_collections(spark, step["url"], _namespace(step["target"]), threads=step["threads"],
                                     collections=step.get("tables"), timeout_seconds=60.0 * step["timeout"])
 
