@@ -7,7 +7,8 @@ Linked texts form one class.
 Texts with equal shingles count as one text until the end.  Within a band, all
 texts are compared with one leader, so a group of n near copies costs n pairs.
 Texts that did not join their leader's class meet other leaders in further
-rounds, until a round links nothing new.
+rounds, until several rounds in a row link nothing new.  A sketch of the
+signatures sorts out most unlike pairs before any shingles are moved.
 """
 
 from __future__ import annotations
@@ -19,13 +20,19 @@ from pyspark.sql import functions as F
 
 from sluice.llm import bag_minhash
 from sluice.llm.components import components
-from sluice.llm.shared import id_and_text, store
+from sluice.llm.shared import id_and_text, store, store_by_key
 
 SIMILARITY = 0.8
 
 #: Registers in a band: two texts with similarity 0.8 miss all 32 bands once in 20 million times.
 BAND_ROWS = 4
 
+#: Pairs that agree in fewer registers than expected, by this many standard deviations, are not compared.
+SKETCH_DEVIATIONS = 6
+
+#: Rounds without a new link after which no more leaders are tried.
+QUIET_ROUNDS = 3
+
 #: Texts are hashed together until they have this many characters.
 BLOCK_CHARS = 1_000_000
 
@@ -44,7 +51,10 @@ def blocks(ids: pa.Array, texts: pa.Array, size: int = BLOCK_CHARS):
 
 
 def sign(batches):
-    """A fingerprint of the shingle multiset and one hash for each band; none for texts without words."""
+    """A fingerprint of the shingle multiset, one hash for each band and one byte for each register.
+
+    Texts without words have no bands.
+    """
     for batch in batches:
         for ids, texts in blocks(batch.column("id"), batch.column("text")):
             text, shingles, counts = bag_minhash.shingle_counts(texts)
@@ -59,21 +69,27 @@ def sign(batches):
                 prints.append(pa.array(total.view(np.int64)))
             empty = np.bincount(text, minlength=len(texts)) == 0
             ends = np.concatenate([[0], np.cumsum(np.where(empty, 0, bands.shape[1]))])
+            sketches = (bag_minhash.mixed(registers) & np.uint64(255)).astype(np.uint8).view(np.int8)
             yield pa.RecordBatch.from_arrays(
                 [ids, *prints, pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                        pa.array(hashes[~empty].reshape(-1).view(np.int64)))],
-                ["id", "print1", "print2", "bands"])
+                                                        pa.array(hashes[~empty].reshape(-1).view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * sketches.shape[1], pa.int32()),
+                                          pa.array(sketches.reshape(-1)))],
+                ["id", "print1", "print2", "bands", "sketch"])
 
 
 def shingle_sets(batches):
     """The numbered shingles of each text, for the exact comparison."""
     for batch in batches:
+        done = 0
         for ids, texts in blocks(batch.column("id"), batch.column("text")):
             text, shingles, counts = bag_minhash.shingle_counts(texts)
             sizes = np.bincount(text, counts, len(texts)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                               pa.array(bag_minhash.numbered(shingles, counts)))], ["id", "shingles"])
+                                               pa.array(bag_minhash.numbered(shingles, counts))),
+                 batch.column("sketch").slice(done, len(ids))], ["id", "shingles", "sketch"])
+            done += len(ids)
 
 
 def led_pairs(members: DataFrame, turn: int) -> DataFrame:
@@ -87,15 +103,33 @@ def led_pairs(members: DataFrame, turn: int) -> DataFrame:
                                                 F.min("class_id").alias("a"), F.max("class_id").alias("b"))
                     .where("a <> b").select("band", "leader.id", "leader.class_id")
                     .toDF("band", "leader_id", "leader_class"), "band-leaders")
-    return members.join(leaders, "band").where("class_id <> leader_class").select(
-        F.least("id", "leader_id").alias("low"), F.greatest("id", "leader_id").alias("high")).distinct()
+    met = members.join(leaders, "band").where("class_id <> leader_class")
+    pairs = met.groupBy(F.least("id", "leader_id").alias("low"), F.greatest("id", "leader_id").alias("high")).agg(
+        F.min("leader_id").alias("leader"))
+    return pairs.select(F.when(F.col("leader") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("member"), "leader")
+
+
+def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Add a column of ``sets`` for the member and the leader of each pair.
+
+    A leader may have a third of all texts as members, so its join shuffles
+    both sides, which lets Spark split it.
+    """
+    leaders = sets.select("id", column).join(pairs.select(F.col("leader").alias("id")).distinct(), "id", "left_semi")
+    return pairs.join(sets.select(F.col("id").alias("member"), F.col(column).alias("own")), "member").join(
+        leaders.repartition("id").toDF("leader", "led"), "leader")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingle multisets overlap enough."""
-    both = pairs.join(sets.toDF("low", "low_set"), "low").join(sets.toDF("high", "high_set"), "high")
-    common = F.size(F.array_intersect("low_set", "high_set"))
-    return both.where(common >= similarity * (F.size("low_set") + F.size("high_set") - common)).select("low", "high")
+    """The pairs whose shingle multisets overlap enough, as ``low`` and ``high`` ids."""
+    registers = bag_minhash.REGISTERS
+    fewest = registers * similarity - SKETCH_DEVIATIONS * (registers * similarity * (1 - similarity)) ** 0.5
+    same = F.zip_with("own", "led", lambda a, b: (a == b).cast("int"))
+    alike = F.aggregate(same, F.lit(0), lambda total, one: total + one) >= fewest
+    likely = store(with_both(store(pairs, "met-pairs"), sets, "sketch").where(alike).select("member", "leader"), "likely-pairs")
+    common = F.size(F.array_intersect("own", "led"))
+    return with_both(likely, sets, "shingles").where(common >= similarity * (F.size("own") + F.size("led") - common)).select(
+        F.least("member", "leader").alias("low"), F.greatest("member", "leader").alias("high"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -110,7 +144,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = id_and_text(docs, id_col, text_col).where("id is not null")
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = store(texts.mapInArrow(sign, f"id {id_type}, print1 long, print2 long, bands array<long>"), "signatures")
+    signed = store(texts.mapInArrow(sign, f"id {id_type}, print1 long, print2 long, bands array<long>, sketch array<byte>"), "signatures")
 
     worded = signed.where("size(bands) > 0")
     equal = store(worded.groupBy("print1", "print2").agg(F.min("id").alias("first_id")), "equal-texts")
@@ -121,19 +155,23 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     met = in_bands.groupBy("id").agg(F.sum("count").alias("neighbours"))
     members = store(in_bands.join(met, "id").select("id", "band", "neighbours"), "band-neighbours")
 
-    sets = store(texts.join(met.select("id"), "id", "left_semi").dropDuplicates(["id"])
-                 .mapInArrow(shingle_sets, f"id {id_type}, shingles array<long>"), "shingle-sets")
+    sketches = different.join(met.select("id"), "id", "left_semi").select("id", "sketch")
+    set_table = store_by_key(texts.join(sketches, "id").dropDuplicates(["id"]).mapInArrow(
+        shingle_sets, f"id {id_type}, shingles array<long>, sketch array<byte>"), "id", "shingle_sets")
+    sets = docs.sparkSession.table(set_table)
 
-    classed, links, turn = members.withColumn("class_id", F.col("id")), None, 0
-    while True:
+    classed, links, turn, quiet = members.withColumn("class_id", F.col("id")), None, 0, 0
+    while quiet < QUIET_ROUNDS:
         found = store(verified(led_pairs(classed, turn), sets, similarity), "links")
+        turn += 1
         if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
+            quiet += 1
+            continue
+        quiet, links = 0, found if links is None else links.unionByName(found)
         classes = components(links)
         classed = members.join(classes, "id", "left").select(
             "id", "band", "neighbours", F.coalesce("class_id", "id").alias("class_id"))
-        turn += 1
+    docs.sparkSession.sql(f"DROP TABLE {set_table}")
 
     first = signed.join(equal, ["print1", "print2"], "left").select(
         "id", F.when(F.size("bands") > 0, F.col("first_id")).otherwise(F.col("id")).alias("first_id"))

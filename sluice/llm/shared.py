@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def store_by_key(df: DataFrame, key: str, purpose: str) -> str:
+    """Write ``df`` as a table in buckets of ``key`` and return its name.
+
+    Joins on the key read the buckets as they are, so however often the table
+    is joined, it is shuffled only here.  Drop it after the last of them.
+    """
+    spark = df.sparkSession
+    name, parts = f"{purpose}_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(parts, key).write.bucketBy(parts, key).option("path", new_folder(spark, f"corpus/{purpose}")).saveAsTable(name)
+    return name
+
+
 def named(column: str) -> Column:
     """A column by its exact name, dots and all."""
     return F.col(quote_ident(column))
