@@ -31,7 +31,7 @@ BAND_ROWS = 4
 SKETCH_DEVIATIONS = 6
 
 #: Rounds without a new link after which no more leaders are tried.
-QUIET_ROUNDS = 3
+QUIET_ROUNDS = 2
 
 #: Texts are hashed together until they have this many characters.
 BLOCK_CHARS = 1_000_000
