@@ -6,9 +6,10 @@ Linked texts form one class.
 
 Texts with equal shingles count as one text until the end.  Within a band, all
 texts are compared with one leader, so a group of n near copies costs n pairs.
-Texts that did not join their leader's class meet other leaders in further
-rounds, until several rounds in a row link nothing new.  A sketch of the
-signatures sorts out most unlike pairs before any shingles are moved.
+Where a band then still holds several classes, all pairs of different classes
+that share a rare shingle are compared, so no link depends on the choice of
+leaders.  A sketch of the signatures sorts out most unlike pairs before any
+shingles are moved.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ BAND_ROWS = 4
 #: Pairs that agree in fewer registers than expected, by this many standard deviations, are not compared.
 SKETCH_DEVIATIONS = 6
 
-#: Rounds without a new link after which no more leaders are tried.
-QUIET_ROUNDS = 2
-
 #: Texts are hashed together until they have this many characters.
 BLOCK_CHARS = 1_000_000
 
@@ -92,23 +90,61 @@ def shingle_sets(batches):
             done += len(ids)
 
 
-def led_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pair the texts of each band with its leader of this turn, where their classes differ.
+def led_pairs(members: DataFrame) -> DataFrame:
+    """Pair the texts of each band with its leader.
 
-    The first leaders are the most central texts: an original agrees with its
-    copies in more bands than they do with each other.  Later ones are random.
+    The leaders are the most central texts: an original agrees with its copies
+    in more bands than they do with each other.
     """
-    order = -F.col("neighbours") if turn == 0 else F.xxhash64("id", F.lit(turn))
-    leaders = store(members.groupBy("band").agg(F.min(F.struct(order.alias("order"), "id", "class_id")).alias("leader"),
-                                                F.min("class_id").alias("a"), F.max("class_id").alias("b"))
-                    .where("a <> b").select("band", "leader.id", "leader.class_id")
-                    .toDF("band", "leader_id", "leader_class"), "band-leaders")
-    met = members.join(leaders, "band").where("class_id <> leader_class")
+    leaders = store(members.groupBy("band").agg(F.min(F.struct((-F.col("neighbours")).alias("order"), "id")).alias("leader"))
+                    .select("band", F.col("leader.id").alias("leader_id")), "band-leaders")
+    met = members.join(leaders, "band").where("id <> leader_id")
     pairs = met.groupBy(F.least("id", "leader_id").alias("low"), F.greatest("id", "leader_id").alias("high")).agg(
         F.min("leader_id").alias("leader"))
     return pairs.select(F.when(F.col("leader") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("member"), "leader")
 
 
+def rare_shingles(classed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The shingles by which texts find similar ones of other classes, where a band holds several classes.
+
+    The shingles of each text are put in one common order: those of a single
+    class first, as they lead to no pair, then those of the fewest texts.
+    ``rest`` counts the shingles from this one on.  Two texts have no more in
+    common than that from their first common shingle on, so only the shingles
+    with a large enough rest are needed.
+    """
+    several = store(classed.groupBy("band").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b"))
+                    .where("a <> b").select("band"), "open-bands")
+    undecided = store(classed.join(several, "band").select("id", "class_id").distinct(), "open-texts")
+    own = sets.join(undecided, "id").select("id", "class_id", F.size("shingles").alias("length"),
+                                            F.explode("shingles").alias("shingle"))
+    shared = store(own.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("class_id").alias("a"),
+                                              F.max("class_id").alias("b"))
+                   .where("a <> b").select("shingle", "texts"), "shared-shingles")
+    ordered = own.join(shared, "shingle").groupBy("id", "class_id", "length").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "shingle")))["shingle"].alias("shared"))
+    placed = ordered.select("id", "class_id", "length", F.size("shared").alias("n_shared"),
+                            F.posexplode("shared").alias("place", "shingle"))
+    return store(placed.select("id", "class_id", "length", "shingle", (F.col("n_shared") - F.col("place")).alias("rest"))
+                 .where(F.col("rest") >= similarity * F.col("length")), "rare-shingles")
+
+
+def crossing_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts of different classes that can still be similar enough, by their rare shingles.
+
+    The largest class of a shingle is only on one side, so it is never paired with itself.
+    """
+    classes = rare.groupBy("shingle", "class_id").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), F.count(F.lit(1)).alias("classes"))
+    others = store(rare.join(store(classes.where("classes > 1"), "shingle-classes"), "shingle").where("class_id <> largest")
+                   .select("shingle", F.col("id").alias("leader"), F.col("class_id").alias("leader_class"),
+                           F.col("length").alias("leader_length"), F.col("rest").alias("leader_rest")), "smaller-classes")
+    common = F.least("rest", "leader_rest")
+    met = rare.join(others, "shingle").where("class_id <> leader_class").where(
+        common >= similarity * (F.col("length") + F.col("leader_length") - common))
+    return met.select(F.greatest("id", "leader").alias("member"), F.least("id", "leader").alias("leader")).distinct()
+
+
 def with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """Add a column of ``sets`` for the member and the leader of each pair.
 
@@ -160,25 +196,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         shingle_sets, f"id {id_type}, shingles array<long>, sketch array<byte>"), "id", "shingle_sets")
     sets = docs.sparkSession.table(set_table)
 
-    classed, links, turn, quiet = members.withColumn("class_id", F.col("id")), None, 0, 0
-    while quiet < QUIET_ROUNDS:
-        found = store(verified(led_pairs(classed, turn), sets, similarity), "links")
-        turn += 1
-        if found.isEmpty():
-            quiet += 1
-            continue
-        quiet, links = 0, found if links is None else links.unionByName(found)
-        classes = components(links)
-        classed = members.join(classes, "id", "left").select(
-            "id", "band", "neighbours", F.coalesce("class_id", "id").alias("class_id"))
+    links = store(verified(led_pairs(members), sets, similarity), "links")
+    classes = store(components(links), "led-classes")
+    classed = members.join(classes, "id", "left").select("id", "band", F.coalesce("class_id", "id").alias("class_id"))
+    crossing = store(verified(crossing_pairs(rare_shingles(classed, sets, similarity), similarity), sets, similarity), "links")
+    if not crossing.isEmpty():
+        classes = components(links.unionByName(crossing))
     docs.sparkSession.sql(f"DROP TABLE {set_table}")
 
     first = signed.join(equal, ["print1", "print2"], "left").select(
         "id", F.when(F.size("bands") > 0, F.col("first_id")).otherwise(F.col("id")).alias("first_id"))
-    if links is not None:
-        first = first.join(classes.toDF("first_id", "class_id"), "first_id", "left")
-    else:
-        first = first.withColumn("class_id", F.lit(None).cast(id_type))
+    first = first.join(classes.toDF("first_id", "class_id"), "first_id", "left")
     classified = store(first.select("id", F.coalesce("class_id", "first_id").alias("class_id")), "near-copy-classes")
     sizes = store(classified.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size")).where("class_size > 1"),
                   "near-copy-sizes")

@@ -24,6 +24,19 @@ def test_signatures_estimate_weighted_similarity():
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.03
 
 
+def classes_by_all_pairs(docs):
+    text, shingles, counts = bag_minhash.shingle_counts([t or "" for _, t in docs])
+    ends = np.cumsum(np.bincount(text, counts, len(docs)).astype(int))
+    sets = [set(s.tolist()) for s in np.split(bag_minhash.numbered(shingles, counts), ends[:-1])]
+    root = {i: i for i, _ in docs}
+    for a, (i, _) in enumerate(docs):
+        for b, (j, _) in enumerate(docs[:a]):
+            if root[i] != root[j] and sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    return root
+
+
 def test_near_copies(spark):
     draw = random.Random(6)
     docs = []
@@ -36,23 +49,28 @@ def test_near_copies(spark):
             docs.append((base * 10 + copy, " ".join(edited)))
     docs += [(900, None), (901, ""), (902, "!!"), (903, "Two words"), (904, "two, words."), (905, "x " * 5000), (906, "x " * 4500),
              (907, "x " * 1000), docs[0]]
-    text, shingles, counts = bag_minhash.shingle_counts([t or "" for _, t in docs])
-    ends = np.cumsum(np.bincount(text, counts, len(docs)).astype(int))
-    sets = [set(s.tolist()) for s in np.split(bag_minhash.numbered(shingles, counts), ends[:-1])]
-    root = {i: i for i, _ in docs}
-    for a, (i, _) in enumerate(docs):
-        for b, (j, _) in enumerate(docs[:a]):
-            if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-                low, high = sorted((root[i], root[j]))
-                root = {k: low if r == high else r for k, r in root.items()}
     frame = spark.createDataFrame([(i, t, 1) for i, t in docs] + [(None, "no id", 1)], "doc_id long, text string, band int")
     rows = near_copies.near_copies(frame).collect()
     assert len(rows) == len(docs)
-    assert {r.id: r.class_id for r in rows} == root
+    assert {r.id: r.class_id for r in rows} == classes_by_all_pairs(docs)
     assert all(r.kept == (r.id == r.class_id) for r in rows)
     assert near_copies.near_copies(frame.limit(0)).collect() == []
 
 
+def test_near_copies_of_an_absent_original(spark):
+    """Among edited copies of one text, of which few pairs are similar enough, every such pair is linked."""
+    draw = random.Random(3)
+    original = [f"w{draw.randint(0, 4000)}" for _ in range(200)]
+    docs = []
+    for i in range(300):
+        edited = list(original)
+        for place in draw.sample(range(200), 4):
+            edited[place] = f"edit{draw.randint(0, 10**6)}"
+        docs.append((i, " ".join(edited)))
+    rows = near_copies.near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.id: r.class_id for r in rows} == classes_by_all_pairs(docs)
+
+
 def test_languages_of_held_out_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     found = jobs.document_languages(spark, sf_small).where("held_out").join(docs, "doc_id")
