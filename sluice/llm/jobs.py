@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import (benchmark_overlap, byte_bpe, chat_format, exact_copies, language, line_runs, near_copies, quality,
-                        secret_scan, sharding)
+from sluice.llm import (benchmark_overlap, byte_bpe, chat_format, exact_copies, language, license_notices, line_runs,
+                        merkle_manifest, near_copies, quality, secret_scan, sharding, vector_codes)
 from sluice.llm.shared import store
 from sluice.plans.tables import read_table
 from sluice.workspace import new_folder
@@ -118,3 +118,44 @@ def formatted_conversations(records: DataFrame) -> DataFrame:
         F.col("id").alias("conv_id"), F.size(turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def verified_documents(copies: DataFrame) -> DataFrame:
+    """Hash trees over all documents by language, and whether a received copy of each document is unchanged.
+
+    ``copies`` has the columns of ``documents``, and in ``received`` the same
+    columns as they arrived.
+    """
+    names = ("doc_id", "source", "lang", "n_chars", "text")
+    rows = copies.select("doc_id", "lang", merkle_manifest.row_digest(*map(F.col, names)).alias("leaf"),
+                         merkle_manifest.row_digest(*[F.col("received")[name] for name in names]).alias("arrived"))
+    proved = merkle_manifest.prove(rows, "leaf", order_col="doc_id", group_col="lang")
+    return proved.select(
+        "record.doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(merkle_manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle_manifest.fold(F.col("record.arrived"), F.col("proof")).alias("folded_root")).withColumn(
+            "verified", F.col("folded_root") == F.col("root"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License names in each document, and the labels of all its license notices."""
+    found = license_notices.license_notices(read_table(spark, sf_dir, "documents"))
+    names = list(license_notices.LICENSE_NAMES)
+    exact = F.filter("notices", lambda place: (place["edits"] == 0) & place["notice"].isin(names))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    starts = F.transform("exact", lambda place: place["first_word"].cast("long"))
+    likeness = F.transform("notices", lambda place: 1 - place["edits"] / F.length(place["notice"]))
+    return found.withColumn("exact", exact).select(
+        F.col("id").alias("doc_id"), "n_words", F.size("exact").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.col("exact")).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings as short codes, with what the codes lose for each vector and each label."""
+    coded = vector_codes.add_label_error(vector_codes.compress(read_table(spark, sf_dir, "embeddings")))
+    return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256")
