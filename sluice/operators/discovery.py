@@ -9,7 +9,7 @@ voted on by executors; only one row per table ever needs to reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import paths as P
@@ -96,6 +96,57 @@ def infer_folder_format(listing: DataFrame, root: str = "landing/") -> DataFrame
     )
 
 
+def folder_plans(listing: DataFrame, root: str = "landing/") -> DataFrame:
+    """Everything a load needs to know about each folder, from one pass over the listing.
+
+    Returns ``table_name``, the winning ``format`` (as in
+    :func:`infer_folder_format`), ``files_ignored``, the name of one compressed
+    part file among those to read, and ``depths``: how many ``key=value``
+    folders stand above those files.
+    """
+    path, votes = F.col("path"), F.col("votes")
+    tally = annotate_paths(listing, root).where(F.col("table_name").isNotNull()).groupBy("table_name", "format").agg(
+        F.count_if(votes).alias("n"), F.min(F.when(votes & P.is_compressed_part(path), path)).alias("part_file"),
+        F.sort_array(F.collect_set(F.when(votes, F.size(F.split("rest", "/")) - 1))).alias("depths"))
+    ranked = F.struct(-F.col("n"), F.col("format").isNull(), "format", "n", "part_file", "depths")
+    best = tally.groupBy("table_name").agg(F.min(F.when(F.col("n") > 0, ranked)).alias("best"), F.sum("n").alias("total"))
+    return best.select("table_name", "best.format", F.coalesce(F.col("total") - F.col("best.n"), F.lit(0)).alias("files_ignored"),
+                       "best.part_file", F.coalesce("best.depths", F.array().cast("array<int>")).alias("depths"))
+
+
+#: The folder value that stands for a missing one.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _value(text: Column) -> Column:
+    return F.when(~text.isin("", NULL_PARTITION), text)
+
+
+def partition_value(path: Column, key: str) -> Column:
+    """The text after ``key=`` in a path of ``key=value`` folders; null if it is missing, empty or the null marker."""
+    return _value(F.regexp_extract(path, rf"(?:^|/)\Q{key}\E=([^/]*)/", 1))
+
+
+def partition_types(listing: DataFrame, root: str = "landing/") -> DataFrame:
+    """The type of each ``key=value`` folder key of each folder, from the paths of the files that a load reads.
+
+    ``bigint`` if all values are whole numbers of at most 64 bits, ``date`` if
+    all are real dates written yyyy-MM-dd, otherwise, or without values, ``string``.
+    """
+    winners = infer_folder_format(listing, root).select("table_name", "format")
+    files = voting_files(listing, root).where("is_partitioned").join(winners, ["table_name", "format"])
+    folders = files.select("table_name", F.explode(F.slice(F.split("rest", "/"), 1, F.size(F.split("rest", "/")) - 1)).alias(
+        "folder")).distinct()
+    value = F.col("value")
+    values = folders.select("table_name", F.substring_index("folder", "=", 1).alias("key"),
+                            _value(F.expr("substr(folder, instr(folder, '=') + 1)")).alias("value"))
+    whole = value.rlike("^-?[0-9]+$") & value.try_cast("bigint").isNotNull()
+    date = value.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & value.try_cast("date").isNotNull()
+    return values.groupBy("table_name", "key").agg(
+        F.when(F.bool_and(F.when(value.isNotNull(), whole)), "bigint")
+        .when(F.bool_and(F.when(value.isNotNull(), date)), "date").otherwise("string").alias("type"))
+
+
 def filter_supported_folders(folder_formats: DataFrame) -> DataFrame:
     """Mark folders with a supported winner 'selected', the rest 'skipped'."""
     return folder_formats.select(

@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import fs
-from sluice.functions import paths as P
 from sluice.operators import discovery as D
 from sluice.operators import sinks as W
 from sluice.sources import files as S
 from sluice.sources import jdbc as J
 from sluice.sources.listing import list_objects, qualify
+from sluice.workspace import quote_ident
 
 LOADED, SKIPPED, FAILED, TIMED_OUT = "loaded", "skipped", "failed", "timed_out"
 
@@ -49,7 +49,7 @@ class TableTask:
     files_ignored: int | None = None
     status: str | None = None  # preset for skipped / failed-before-read tables
     error: str | None = None
-    extra: dict = field(default_factory=dict)
+    partition_by: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -93,33 +93,43 @@ def _publish(df: DataFrame, task: TableTask, run_id: str | None,
              progress: Callable[[str, TableTask], None] | None) -> int:
     """Stage and publish one table; repeating it with the same run id changes nothing."""
     spark = df.sparkSession
+    progress = progress or (lambda event, task: None)
     run_id = run_id or uuid.uuid4().hex
     ns, table = W.split_name(task.target)
     base = W.ensure_namespace(spark, ns)
     folder = f"{base}/{table}/{W.VERSION_PREFIX}{_staged_name(run_id, task)}"
     current = W.table_location(spark, task.target)
     if current and W._strip_scheme(current).rstrip("/") == W._strip_scheme(folder):
-        return spark.read.parquet(folder).count()
+        return W.read_table(spark, task.target).count()
     fs.delete_created(spark, folder)  # unfinished attempt of this same run
+    progress("read", task)
     counted, counter = W._with_row_count(df)
-    W.stage(counted, folder)
-    if progress:
+    W.stage(counted, folder, partition_by=task.partition_by)
+    try:
         progress("staged", task)
-    W.publish_folder(spark, task.target, folder, df)
-    if progress:
-        progress("published", task)
+    except Exception:
+        fs.delete_created(spark, folder)
+        raise
+    W.publish_or_discard(spark, task.target, folder, df, task.partition_by)
+    progress("published", task)
     return counter()
 
 
+#: How long a load may take to end once its Spark jobs are cancelled.
+GRACE_SECONDS = 10.0
+
+
 def run_tasks(spark: SparkSession, tasks: Iterable[TableTask], threads: int = 4,
               timeout_seconds: float | None = None, run_id: str | None = None,
               progress: Callable[[str, TableTask], None] | None = None,
               source_type: str | None = None) -> DataFrame:
     """Load every task, at most ``threads`` at a time, under an optional deadline.
 
-    Tables still running when the deadline passes have their Spark jobs
-    cancelled and are reported ``timed_out``; they are never published after
-    the deadline.  Returns the report DataFrame (one row per task).
+    Tables still running when the deadline passes are reported ``timed_out``.
+    Their Spark jobs are cancelled, no new ones start, and nothing they wrote
+    stays or is published.  A reader that is busy outside Spark for more than
+    ``GRACE_SECONDS`` is no longer waited for.  Returns the report DataFrame
+    (one row per task).
     """
     tasks = list(tasks)
     outcomes: dict[str, Outcome] = {}
@@ -136,7 +146,7 @@ def run_tasks(spark: SparkSession, tasks: Iterable[TableTask], threads: int = 4,
             runnable.append(t)
     prefix = f"sluice-{uuid.uuid4().hex[:12]}"
     deadline = None if timeout_seconds is None else time.monotonic() + timeout_seconds
-    expired = threading.Event()
+    expired, gate, publishing = threading.Event(), threading.Lock(), set()
 
     def guarded(task: TableTask, group: str) -> Outcome:
         if expired.is_set():
@@ -144,8 +154,11 @@ def run_tasks(spark: SparkSession, tasks: Iterable[TableTask], threads: int = 4,
                            "deadline passed before the load started")
 
         def guard(event: str, t: TableTask) -> None:
-            if event == "staged" and expired.is_set():
-                raise TimeoutError("deadline passed before publishing")
+            with gate:
+                if expired.is_set() and event != "published":
+                    raise TimeoutError("deadline passed before publishing")
+                if event == "staged":
+                    publishing.add(group)
             if progress:
                 progress(event, t)
 
@@ -158,18 +171,23 @@ def run_tasks(spark: SparkSession, tasks: Iterable[TableTask], threads: int = 4,
             futures[pool.submit(guarded, t, f"{prefix}-{i}")] = (t, f"{prefix}-{i}")
         remaining = None if deadline is None else max(0.0, deadline - time.monotonic())
         done, not_done = cf.wait(futures, timeout=remaining)
-        if not_done:
-            expired.set()
-            for fut in not_done:
+        with gate:
+            if not_done:
+                expired.set()
+            late = {fut for fut in not_done if futures[fut][1] not in publishing}
+        grace, running = time.monotonic() + GRACE_SECONDS, late
+        while running and time.monotonic() < grace:
+            for fut in running:  # again and again, since a load may start one more job
                 spark.sparkContext.cancelJobGroup(futures[fut][1])
+            running = cf.wait(running, timeout=0.2).not_done
         for fut, (t, _) in futures.items():
-            out = fut.result()
-            if fut in not_done and out.status != LOADED:
-                out = Outcome(t.table_name, t.target, t.format, TIMED_OUT, None, t.files_ignored,
-                              "cancelled at the deadline")
+            if fut in late:
+                out = Outcome(t.table_name, t.target, t.format, TIMED_OUT, None, t.files_ignored, "cancelled at the deadline")
+            else:
+                out = fut.result()
             outcomes[t.target + "\x00" + t.table_name] = out
     finally:
-        pool.shutdown(wait=True)
+        pool.shutdown(wait=not expired.is_set(), cancel_futures=True)
     rows = [
         (source_type, o.table_name, o.target, o.format, o.status, o.rows_written, o.files_ignored, o.error)
         for o in outcomes.values()
@@ -190,18 +208,12 @@ def plan_landing_zone(spark: SparkSession, root: str, namespace: str = "raw_land
     if listing is None:  # Spark lists no marker files, so the folders themselves are added as placeholders
         folders = [(f"{folder.rstrip('/')}/",) for folder in fs.child_dirs(spark, root_q)]
         listing = list_objects(spark, root_q).select("path").unionByName(spark.createDataFrame(folders, "path string"))
-    formats = D.infer_folder_format(listing, root_q)
     names = D.sanitize_target_names(D.discover_folders(listing, root_q))
-    annotated = D.annotate_paths(listing, root_q)
-    winner_parts = (
-        annotated.where("votes")
-        .join(formats.select("table_name", F.col("format").alias("winner")), "table_name")
-        .where((F.col("format") == F.col("winner")) & P.is_compressed_part(F.col("path")))
-        .groupBy("table_name")
-        .agg(F.first("path").alias("part_file"))
-    )
-    plan = formats.join(names, "table_name").join(winner_parts, "table_name", "left")
-    rows = plan.collect()
+    rows = D.folder_plans(listing, root_q).join(names, "table_name").collect()
+    keys: dict[str, dict[str, str]] = {}
+    if any(max(r["depths"], default=0) for r in rows):
+        for r in D.partition_types(listing, root_q).orderBy("table_name", "key").collect():
+            keys.setdefault(r["table_name"], {})[r["key"]] = r["type"]
     return [
         dict(
             table_name=r["table_name"],
@@ -211,6 +223,8 @@ def plan_landing_zone(spark: SparkSession, root: str, namespace: str = "raw_land
             target=f"{namespace}.{r['target_name']}",
             collision=r["collision"],
             part_file=r["part_file"],
+            depths=r["depths"],
+            partitions={} if r["format"] == "xlsx" else keys.get(r["table_name"], {}),  # decoded sheets have no paths
         )
         for r in rows
     ]
@@ -229,17 +243,30 @@ def landing_tasks(spark: SparkSession, plan: list[dict]) -> list[TableTask]:
         elif p["format"] == "xls":
             task.status, task.error = FAILED, "legacy binary workbooks (.xls) have no reader"
         else:
-            task.read = _folder_reader(spark, p["folder"], p["format"], p["table_name"])
+            task.read = folder_reader(spark, p)
+            task.partition_by = list(p["partitions"])
         tasks.append(task)
     return tasks
 
 
-def _folder_reader(spark: SparkSession, folder: str, fmt: str, table_name: str) -> Callable[[], DataFrame]:
+def folder_reader(spark: SparkSession, plan: dict) -> Callable[[], DataFrame]:
+    """A function that reads one planned folder, with its ``key=value`` folders as typed columns.
+
+    A key takes the place of a column of that name in the files.
+    """
+    folder, fmt, name, partitions = plan["folder"], plan["format"], plan["table_name"], plan["partitions"]
+
     def read() -> DataFrame:
-        df = S.read_format(spark, folder, fmt, table_name)
+        df = S.read_format(spark, S.partition_globs(folder, fmt, plan["depths"]) if partitions else folder, fmt, name)
         if fmt == "xml" and not [c for c in df.columns if c != S.CORRUPT]:
-            raise ValueError(f"no element named '{table_name}' (the row tag) in folder {table_name}")
-        return df
+            raise ValueError(f"no element named '{name}' (the row tag) in folder {name}")
+        if not partitions:
+            return df
+        keys = {key.lower() for key in partitions}
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        below = F.substring(path, len(folder) + 1, 1 << 30)
+        return df.select(*[F.col(quote_ident(c)) for c in df.columns if c.lower() not in keys],
+                         *[D.partition_value(below, key).cast(kind).alias(key) for key, kind in partitions.items()])
 
     return read
 
@@ -250,9 +277,7 @@ def ingest_landing_zone(spark: SparkSession, root: str, namespace: str = "raw_la
                         tables: list[str] | None = None) -> DataFrame:
     """Load every folder below ``root``, or those named in ``tables``, into ``namespace.<folder>`` and report each."""
     plan = [p for p in plan_landing_zone(spark, root, namespace) if tables is None or p["table_name"] in tables]
-    with S.legacy_xml_parser(spark):
-        return run_tasks(spark, landing_tasks(spark, plan), threads, timeout_seconds, run_id, progress,
-                         source_type="gs")
+    return run_tasks(spark, landing_tasks(spark, plan), threads, timeout_seconds, run_id, progress, source_type="gs")
 
 
 def ingest_custom_source(spark: SparkSession, list_tables: Callable[[], Iterable[str]],

@@ -15,13 +15,15 @@ rows).  Create dispositions: ``if_needed`` and ``never``.
 from __future__ import annotations
 
 import uuid
+import warnings
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import fs
-from sluice.workspace import ensure_namespace, qualified
+from sluice.workspace import ensure_namespace, qualified, quote_ident
 
 TRUNCATE, APPEND, EMPTY = "truncate", "append", "empty"
 IF_NEEDED, NEVER = "if_needed", "never"
@@ -44,10 +46,10 @@ def split_name(name: str) -> tuple[str, str]:
 
 
 def table_location(spark: SparkSession, name: str) -> str | None:
-    ns, table = split_name(name)
-    if not spark.catalog.tableExists(qualified(ns, table)):
+    ident = _readable(spark, name)
+    if ident is None:
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(ns, table)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").collect()
     details = [r[0] for r in rows].index("# Detailed Table Information")  # the table's own columns stand above
     return next((r[1] for r in rows[details:] if r[0] == "Location"), None)
 
@@ -66,48 +68,125 @@ def _strip_scheme(path: str) -> str:
     return path
 
 
-def stage(df: DataFrame, folder: str, fmt: str = "parquet", options: dict | None = None) -> None:
+#: Version folders that this process wrote, and by table the folders that its last publication replaced.
+_written: set[str] = set()
+_replaced: dict[str, list[str]] = {}
+
+
+def stage(df: DataFrame, folder: str, fmt: str = "parquet", options: dict | None = None,
+          partition_by: list[str] | None = None) -> None:
     """Write the whole result to ``folder``; on any error remove what was written."""
     spark = df.sparkSession
+    if partition_by:  # few files for each partition, and more than one task for a large one
+        df = df.hint("rebalance", *map(quote_ident, partition_by))
     try:
-        df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(folder)
+        df.write.format(fmt).options(**(options or {})).mode("errorifexists").partitionBy(*partition_by or []).save(folder)
     except BaseException:
         fs.delete_created(spark, folder)
         raise
+    _written.add(_strip_scheme(folder))
+
+
+def retire(spark: SparkSession, name: str, folders: list[str]) -> None:
+    """Note which folders a publication of ``name`` replaced.
 
+    Queries may still read them, so they stay until the next publication.  Only
+    folders in versions that this process wrote are ever removed.
+    """
+    for folder in _replaced.pop(name, []):
+        if any(_strip_scheme(folder).startswith(version) for version in _written):
+            fs.delete_created(spark, folder)
+    _replaced[name] = folders
+
+
+def _beside(name: str, suffix: str) -> str:
+    ns, table = split_name(name)
+    return qualified(ns, f"{table}__{suffix}")
 
-def _create_external(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
-    spark.catalog.createTable(qualified(*split_name(name)), path=folder, source="parquet", schema=schema)
 
+def _readable(spark: SparkSession, name: str) -> str | None:
+    """The quoted name under which the table's rows can be read now.
 
-#: Folders that this process published, by table, newest last.
-_published: dict[str, list[str]] = {}
+    While a table with a new schema takes its place, or after a stop at that
+    moment, the rows are found under the name that the table was moved to.
+    """
+    for ident in (qualified(*split_name(name)), _beside(name, "before")):
+        if spark.catalog.tableExists(ident):
+            return ident
+    return None
+
+
+def swap_in(spark: SparkSession, name: str) -> None:
+    """Put the table created as ``<name>__next`` in the place of ``name``.
+
+    The old table is moved aside first and dropped last, so every failure on
+    the way leaves its rows under its own name, and a stop leaves them where
+    :func:`read_table` and the next publication find them.
+    """
+    ident, following, before = qualified(*split_name(name)), _beside(name, "next"), _beside(name, "before")
+    moved = spark.catalog.tableExists(ident)
+    if moved:
+        spark.sql(f"DROP TABLE IF EXISTS {before}")
+        spark.sql(f"ALTER TABLE {ident} RENAME TO {before}")
+    try:
+        spark.sql(f"ALTER TABLE {following} RENAME TO {ident}")
+    except BaseException:
+        if moved:
+            spark.sql(f"ALTER TABLE {before} RENAME TO {ident}")
+        raise
+    _tidy(lambda: spark.sql(f"DROP TABLE IF EXISTS {before}"))
 
 
-def publish_folder(spark: SparkSession, name: str, folder: str, df_schema_source: DataFrame) -> None:
+def _tidy(work: Callable[[], object]) -> None:
+    """Work after a publication: its failure may not undo or report as failed what readers already see."""
+    try:
+        work()
+    except Exception as e:
+        warnings.warn(f"left for the next publication to tidy: {e}")
+
+
+def prepare_next(spark: SparkSession, name: str) -> str:
+    """The free name for a table that is to replace ``name``; what a stopped publication left there is undone."""
+    ident, following, before = qualified(*split_name(name)), _beside(name, "next"), _beside(name, "before")
+    if spark.catalog.tableExists(before) and not spark.catalog.tableExists(ident):
+        spark.sql(f"ALTER TABLE {before} RENAME TO {ident}")
+    spark.sql(f"DROP TABLE IF EXISTS {following}")  # the tables are external, so no files go
+    return following
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns by whose values the table's files are grouped into folders."""
+    return [column.name for column in spark.catalog.listColumns(qualified(*split_name(name))) if column.isPartition]
+
+
+def publish_folder(spark: SparkSession, name: str, folder: str, df_schema_source: DataFrame,
+                   partition_by: list[str] | None = None) -> None:
     """Point ``name`` at a fully written version folder, replacing rows and schema.
 
-    A table with another schema is first created under a passing name, so the
-    old table is dropped only when its replacement exists.  The version before
-    stays for queries that still read it; of the older ones, those that this
-    process published are removed.
+    The version before stays for queries that still read it.
     """
-    ns, table = split_name(name)
-    ident, schema = qualified(ns, table), df_schema_source.schema
-    if table_location(spark, name) is None:
-        _create_external(spark, name, folder, schema)
-    elif spark.table(ident).schema.simpleString() == schema.simpleString():
+    ident, schema = qualified(*split_name(name)), df_schema_source.schema
+    following, current = prepare_next(spark, name), table_location(spark, name)
+    same = current and not partition_by and not partition_columns(spark, name) and (
+        spark.table(ident).schema.simpleString() == schema.simpleString())
+    if same:
         spark.sql(f"ALTER TABLE {ident} SET LOCATION '{folder}'")
     else:
-        passing = f"next_{uuid.uuid4().hex}"
-        _create_external(spark, f"{ns}.{passing}", folder, schema)
-        spark.sql(f"DROP TABLE {ident}")
-        spark.sql(f"ALTER TABLE {qualified(ns, passing)} RENAME TO {ident}")
-    spark.catalog.refreshTable(ident)
-    versions = _published.setdefault(name, [])
-    versions.append(folder)
-    while len(versions) > 2:
-        fs.delete_created(spark, versions.pop(0))
+        try:
+            if partition_by:
+                columns = [field for field in schema.fields if field.name not in partition_by]
+                columns += [schema[key] for key in partition_by]
+                spark.sql(f"CREATE TABLE {following} ({T.StructType(columns).toDDL()}) USING parquet "
+                          f"PARTITIONED BY ({', '.join(map(quote_ident, partition_by))}) LOCATION '{folder}'")
+                spark.catalog.recoverPartitions(following)
+            else:
+                spark.catalog.createTable(following, path=folder, source="parquet", schema=schema)
+            swap_in(spark, name)
+        except BaseException:
+            spark.sql(f"DROP TABLE IF EXISTS {following}")
+            raise
+    _tidy(lambda: spark.catalog.refreshTable(ident))
+    _tidy(lambda: retire(spark, name, [current] if current else []))
 
 
 def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF_NEEDED) -> int | None:
@@ -118,7 +197,7 @@ def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF
     spark = df.sparkSession
     ns, table = split_name(name)
     ensure_namespace(spark, ns)
-    exists = spark.catalog.tableExists(qualified(ns, table))
+    exists = _readable(spark, name) is not None
     if not exists and create == NEVER:
         raise TargetMissing(f"table {name} does not exist and create disposition is 'never'")
     if write == EMPTY and exists and not read_table(spark, name).isEmpty():
@@ -128,18 +207,25 @@ def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF
     return append_rows(df, name)
 
 
-def replace_table(df: DataFrame, name: str) -> int:
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
     """Stage the whole result in a new version folder, then publish it."""
     spark = df.sparkSession
     folder = version_folder(spark, name)
     counted, counter = _with_row_count(df)
-    stage(counted, folder)
+    stage(counted, folder, partition_by=partition_by)
+    publish_or_discard(spark, name, folder, df, partition_by)
+    return counter()
+
+
+def publish_or_discard(spark: SparkSession, name: str, folder: str, df_schema_source: DataFrame,
+                       partition_by: list[str] | None = None) -> None:
+    """Publish a staged folder; when that fails, remove it, unless the table points at it after all."""
     try:
-        publish_folder(spark, name, folder, df)
+        publish_folder(spark, name, folder, df_schema_source, partition_by)
     except BaseException:
-        fs.delete_created(spark, folder)
+        if _strip_scheme(table_location(spark, name) or "").rstrip("/") != _strip_scheme(folder):
+            fs.delete_created(spark, folder)
         raise
-    return counter()
 
 
 def append_rows(df: DataFrame, name: str) -> int:
@@ -176,9 +262,9 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     The file listing is refreshed first, since writers in other sessions
     (such as streaming micro-batches) may have added files.
     """
-    ns, table = split_name(name)
-    spark.catalog.refreshTable(qualified(ns, table))
-    return spark.table(qualified(ns, table))
+    ident = _readable(spark, name) or qualified(*split_name(name))
+    spark.catalog.refreshTable(ident)
+    return spark.table(ident)
 
 
 def write_avro(df: DataFrame, folder: str, record_namespace: str | None = None,

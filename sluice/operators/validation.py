@@ -37,19 +37,17 @@ def digest(df: DataFrame) -> DataFrame:
 
 def reconcile(spark: SparkSession, root: str, report: DataFrame) -> DataFrame:
     """Compare every loaded table with its source files read again."""
-    from sluice.operators.ingest import LOADED, plan_landing_zone, _folder_reader
+    from sluice.operators.ingest import LOADED, folder_reader, plan_landing_zone
 
     loaded = {r["table_name"]: r for r in report.where(F.col("status") == LOADED).collect()}
     plan = {p["table_name"]: p for p in plan_landing_zone(spark, root)}
     rows = []
-    with S.legacy_xml_parser(spark):
-        for name, r in loaded.items():
-            p = plan[name]
-            source = _folder_reader(spark, p["folder"], p["format"], name)()
-            target = W.read_table(spark, r["target"]).select(*source.columns)
-            s, t = digest(source).first(), digest(target).first()
-            rows.append((name, s["rows"], t["rows"], s["checksum"], t["checksum"],
-                         s["rows"] == t["rows"] and s["checksum"] == t["checksum"]))
+    for name, r in loaded.items():
+        source = folder_reader(spark, plan[name])()
+        target = W.read_table(spark, r["target"]).select(*source.columns)
+        s, t = digest(source).first(), digest(target).first()
+        rows.append((name, s["rows"], t["rows"], s["checksum"], t["checksum"],
+                     s["rows"] == t["rows"] and s["checksum"] == t["checksum"]))
     return spark.createDataFrame(
         rows,
         "table_name string, source_rows bigint, target_rows bigint, source_checksum string, "
@@ -214,15 +212,13 @@ def quarantine_json_lines(lines: DataFrame, folders: tuple[str, ...], namespace:
 
 # ------------------------------------------------------------ CSV
 
-# A quoted section opening a field (after the line start or a comma), once
-# doubled quotes are gone: the quote, any text, then the closing quote or line end.
-_CSV_QUOTED = r'(^|,)"[^"]*+(?:"|$)'
-
-
-def csv_field_count(line):
+def csv_field_count(line, separator: str = ","):
     """Fields of a CSV line under RFC 4180 quoting (0 for an empty line)."""
-    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _CSV_QUOTED, "$1")
-    return F.when(line == "", F.lit(0)).otherwise(F.regexp_count(unquoted, F.lit(",")) + 1).cast("int")
+    separator = rf"\Q{separator}\E"
+    # A quoted section opening a field, once doubled quotes are gone: the quote, any text, then the closing quote or line end.
+    quoted = rf'(^|{separator})"[^"]*+(?:"|$)'
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), quoted, "$1")
+    return F.when(line == "", F.lit(0)).otherwise(F.regexp_count(unquoted, F.lit(separator)) + 1).cast("int")
 
 
 def csv_files(lines: DataFrame, folders: tuple[str, ...], root: str = "landing/") -> DataFrame:

@@ -8,9 +8,6 @@ scan.  Spark's built-in codecs decode ``.gz`` and ``.snappy`` members.
 
 from __future__ import annotations
 
-import contextlib
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +17,9 @@ from pyspark.sql import types as T
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 CORRUPT = "_corrupt_record"
 _GLOB_SPECIALS = set("[]{}*?\\")
-_legacy_xml_lock = threading.Lock()
+
+#: The default parser loses the records after a malformed one; this one keeps each as its own corrupt record.
+XML_PARSER = {"useLegacyXMLParser": "true"}
 
 
 def avro_format(spark: SparkSession) -> str:
@@ -47,68 +46,62 @@ def format_glob(fmt: str) -> str:
     return f"*.{_ci(fmt)}{{,?{_ci('snappy')},?{_ci('gz')}}}{{,?{_ci('part')}*}}"
 
 
-def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.option("pathGlobFilter", format_glob("parquet")).parquet(escape_glob(folder))
+def partition_globs(folder: str, fmt: str, depths: list[int]) -> list[str]:
+    """Paths of the files of one format that lie below so many ``key=value`` subfolders of ``folder``."""
+    return [f"{escape_glob(folder)}{'/[^=]*=*' * depth}/{format_glob(fmt)}" for depth in depths]
+
+
+def _paths(folder: str | list[str]) -> str | list[str]:
+    """What Spark reads: one folder by its literal name, or a list of globs as it is."""
+    return folder if isinstance(folder, list) else escape_glob(folder)
+
+
+def read_parquet(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    return spark.read.option("pathGlobFilter", format_glob("parquet")).format("parquet").load(_paths(folder))
 
 
-def read_avro(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+def read_avro(spark: SparkSession, folder: str | list[str], glob: str | None = None) -> DataFrame:
     return (
         spark.read.format(avro_format(spark))
         .option("pathGlobFilter", glob or format_glob("avro"))
-        .load(escape_glob(folder))
+        .load(_paths(folder))
     )
 
 
-def read_json(spark: SparkSession, folder: str, schema: T.StructType | str | None = None,
+def read_json(spark: SparkSession, folder: str | list[str], schema: T.StructType | str | None = None,
               glob: str | None = None) -> DataFrame:
     """JSON lines; unparseable lines become rows holding only ``_corrupt_record``."""
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("pathGlobFilter", glob or format_glob("json")).json(escape_glob(folder))
+    return reader.option("pathGlobFilter", glob or format_glob("json")).json(_paths(folder))
 
 
-def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str | None = None,
+def read_csv(spark: SparkSession, folder: str | list[str], schema: T.StructType | str | None = None,
              options: dict | None = None) -> DataFrame:
     """Header-less CSV as positional strings, RFC 4180 quoting, values untrimmed.
 
-    Without a schema, the longest line of all files gives the number of columns.
+    Without a schema, the longest line of all files gives the number of columns;
+    where the options set a header or ask for inferred types, Spark's own
+    inference names and types the columns.
     """
-    if schema is None and not options:
+    options = {"escape": '"', **(options or {})}
+    own_schema = {"header", "inferschema", "multiline"} & {name.lower() for name in options}
+    if schema is None and not own_schema:
         from sluice.operators.validation import csv_field_count
 
-        lines = spark.read.option("pathGlobFilter", format_glob("csv")).text(escape_glob(folder))
-        width = lines.agg(F.max(csv_field_count(F.col("value")))).first()[0] or 0
+        separator = next((value for name, value in options.items() if name.lower() in ("sep", "delimiter")), ",")
+        lines = spark.read.option("pathGlobFilter", format_glob("csv")).text(_paths(folder))
+        width = lines.agg(F.max(csv_field_count(F.col("value"), separator))).first()[0] or 0
         schema = ", ".join(f"_c{n} string" for n in range(width)) or None
-    reader = spark.read.options(escape='"', pathGlobFilter=format_glob("csv"), **(options or {}))
+    reader = spark.read.options(pathGlobFilter=format_glob("csv"), **options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(escape_glob(folder))
+    return reader.csv(_paths(folder))
 
 
-def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.option("pathGlobFilter", format_glob("txt")).text(escape_glob(folder))
-
-
-@contextlib.contextmanager
-def legacy_xml_parser(spark: SparkSession):
-    """Use the record-isolating XML parser while XML plans are built and run.
-
-    The default parser loses the records after a malformed one; the legacy
-    parser keeps each malformed element as its own corrupt record.
-    """
-    with _legacy_xml_lock:
-        key = "spark.sql.legacy.useLegacyXMLParser"
-        old = spark.conf.get(key, None)
-        spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        with _legacy_xml_lock:
-            if old is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, old)
+def read_text(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    return spark.read.option("pathGlobFilter", format_glob("txt")).text(_paths(folder))
 
 
 def _all_strings(dt: T.DataType) -> T.DataType:
@@ -130,7 +123,7 @@ def _try_cast(col, dt: T.DataType):
     return col.try_cast(dt)
 
 
-def read_xml(spark: SparkSession, folder: str, row_tag: str, schema: T.StructType | None = None) -> DataFrame:
+def read_xml(spark: SparkSession, folder: str | list[str], row_tag: str, schema: T.StructType | None = None) -> DataFrame:
     """One row per ``row_tag`` element; malformed elements become corrupt records.
 
     With a declared schema, every leaf is read as text and then converted
@@ -139,21 +132,21 @@ def read_xml(spark: SparkSession, folder: str, row_tag: str, schema: T.StructTyp
     """
     reader = (
         spark.read.format("xml")
-        .option("rowTag", row_tag)
+        .options(rowTag=row_tag, **XML_PARSER)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("pathGlobFilter", format_glob("xml"))
     )
     if schema is None:
-        return reader.load(escape_glob(folder))
+        return reader.load(_paths(folder))
     fields = [f for f in schema.fields if f.name != CORRUPT]
     text_schema = T.StructType([T.StructField(f.name, _all_strings(f.dataType), True) for f in fields]
                                + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = reader.schema(text_schema).load(escape_glob(folder))
+    raw = reader.schema(text_schema).load(_paths(folder))
     return raw.select(*[_try_cast(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in fields], CORRUPT)
 
 
-def read_format(spark: SparkSession, folder: str, fmt: str, table_name: str) -> DataFrame:
+def read_format(spark: SparkSession, folder: str | list[str], fmt: str, table_name: str) -> DataFrame:
     """Read ``folder`` with the reader of ``fmt`` (row tag = table name for XML)."""
     if fmt == "parquet":
         return read_parquet(spark, folder)
