@@ -263,8 +263,7 @@ def folder_reader(spark: SparkSession, plan: dict) -> Callable[[], DataFrame]:
         if not partitions:
             return df
         keys = {key.lower() for key in partitions}
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        below = F.substring(path, len(folder) + 1, 1 << 30)
+        below = F.substring(S.source_path(), len(folder) + 1, 1 << 30)
         return df.select(*[F.col(quote_ident(c)) for c in df.columns if c.lower() not in keys],
                          *[D.partition_value(below, key).cast(kind).alias(key) for key, kind in partitions.items()])
 
@@ -298,20 +297,25 @@ def _sanitize(name: str) -> str:
 
 def ingest_database(spark: SparkSession, url: str, namespace: str, tables: Iterable[J.SourceTable], threads: int = 4,
                     num_partitions: int = 4, timeout_seconds: float | None = None,
-                    options: dict | None = None) -> DataFrame:
+                    options: dict | None = None, even: bool = False) -> DataFrame:
     """Snapshot discovered tables and views of a live database into ``namespace``.
 
     ``tables`` comes from :func:`sluice.sources.jdbc.discover`.  A table with a
-    numeric column in its primary key is read in ``num_partitions`` ranges.
+    primary key is read in ``num_partitions`` ranges of it: of equal width for a
+    number, of equal numbers of rows for other keys, and for all with ``even``.
     Views are copied as tables.  Returns the report with the table type and key
     of each table.
     """
+
+    def reader(table: J.SourceTable) -> Callable[[], DataFrame]:
+        column = table.split_column or next(iter(table.primary_key), None)
+        by_rows = column and (even or not table.split_column)
+        return lambda: (J.read_evenly if by_rows else J.read_table)(
+            spark, url, table.reference, column and table.quoted(column), num_partitions, options)
+
     tasks, described = [], []
     for table in tables:
-        split = table.quoted(table.split_column) if table.split_column else None
-        task = TableTask(
-            table.name, f"{namespace}.{_sanitize(table.name)}",
-            (lambda t=table, c=split: J.read_table(spark, url, t.reference, c, num_partitions, options)), format="jdbc")
+        task = TableTask(table.name, f"{namespace}.{_sanitize(table.name)}", reader(table), format="jdbc")
         tasks.append(task)
         described.append((task.table_name, task.target, table.kind, ",".join(table.primary_key)))
     report = run_tasks(spark, tasks, threads, timeout_seconds, source_type="jdbc")

@@ -29,6 +29,9 @@ TRUNCATE, APPEND, EMPTY = "truncate", "append", "empty"
 IF_NEEDED, NEVER = "if_needed", "never"
 VERSION_PREFIX = "v-"
 
+#: Groups the files of a table that merges rewrite in part.
+BUCKET_COLUMN = "_bucket"
+
 
 class TargetNotEmpty(RuntimeError):
     """A write-if-empty found rows in the target."""
@@ -159,11 +162,31 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [column.name for column in spark.catalog.listColumns(qualified(*split_name(name))) if column.isPartition]
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {qualified(*split_name(name))}").collect()}
+
+
+def _create_partitioned(spark: SparkSession, ident: str, folder: str, schema: T.StructType, partition_by: list[str],
+                        kept: dict[str, str], properties: dict[str, str]) -> None:
+    columns = [field for field in schema.fields if field.name not in partition_by] + [schema[key] for key in partition_by]
+    noted = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+    spark.sql(f"CREATE TABLE {ident} ({T.StructType(columns).toDDL()}) USING parquet "
+              f"PARTITIONED BY ({', '.join(map(quote_ident, partition_by))}) LOCATION '{folder}'"
+              + (f" TBLPROPERTIES ({noted})" if noted else ""))
+    spark.catalog.recoverPartitions(ident)
+    if kept:
+        spark.sql(f"ALTER TABLE {ident} ADD " + " ".join(
+            f"PARTITION ({partition}) LOCATION '{place}'" for partition, place in kept.items()))
+
+
 def publish_folder(spark: SparkSession, name: str, folder: str, df_schema_source: DataFrame,
-                   partition_by: list[str] | None = None) -> None:
+                   partition_by: list[str] | None = None, kept: dict[str, str] | None = None,
+                   replaced: list[str] | None = None, properties: dict[str, str] | None = None) -> None:
     """Point ``name`` at a fully written version folder, replacing rows and schema.
 
-    The version before stays for queries that still read it.
+    The version before stays for queries that still read it.  A partitioned
+    table may keep partitions of that version: ``kept`` maps them to their
+    folders, and ``replaced`` then lists the folders that are no longer used.
     """
     ident, schema = qualified(*split_name(name)), df_schema_source.schema
     following, current = prepare_next(spark, name), table_location(spark, name)
@@ -174,11 +197,7 @@ def publish_folder(spark: SparkSession, name: str, folder: str, df_schema_source
     else:
         try:
             if partition_by:
-                columns = [field for field in schema.fields if field.name not in partition_by]
-                columns += [schema[key] for key in partition_by]
-                spark.sql(f"CREATE TABLE {following} ({T.StructType(columns).toDDL()}) USING parquet "
-                          f"PARTITIONED BY ({', '.join(map(quote_ident, partition_by))}) LOCATION '{folder}'")
-                spark.catalog.recoverPartitions(following)
+                _create_partitioned(spark, following, folder, schema, partition_by, kept or {}, properties or {})
             else:
                 spark.catalog.createTable(following, path=folder, source="parquet", schema=schema)
             swap_in(spark, name)
@@ -186,7 +205,7 @@ def publish_folder(spark: SparkSession, name: str, folder: str, df_schema_source
             spark.sql(f"DROP TABLE IF EXISTS {following}")
             raise
     _tidy(lambda: spark.catalog.refreshTable(ident))
-    _tidy(lambda: retire(spark, name, [current] if current else []))
+    _tidy(lambda: retire(spark, name, replaced if replaced is not None else [current] if current else []))
 
 
 def save_table(df: DataFrame, name: str, write: str = TRUNCATE, create: str = IF_NEEDED) -> int | None:
@@ -218,10 +237,10 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
 
 
 def publish_or_discard(spark: SparkSession, name: str, folder: str, df_schema_source: DataFrame,
-                       partition_by: list[str] | None = None) -> None:
+                       partition_by: list[str] | None = None, **options) -> None:
     """Publish a staged folder; when that fails, remove it, unless the table points at it after all."""
     try:
-        publish_folder(spark, name, folder, df_schema_source, partition_by)
+        publish_folder(spark, name, folder, df_schema_source, partition_by, **options)
     except BaseException:
         if _strip_scheme(table_location(spark, name) or "").rstrip("/") != _strip_scheme(folder):
             fs.delete_created(spark, folder)
@@ -260,11 +279,12 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name; an empty table gives zero typed rows.
 
     The file listing is refreshed first, since writers in other sessions
-    (such as streaming micro-batches) may have added files.
+    (such as streaming micro-batches) may have added files.  The column that
+    groups a merged table's files is left out.
     """
     ident = _readable(spark, name) or qualified(*split_name(name))
     spark.catalog.refreshTable(ident)
-    return spark.table(ident)
+    return spark.table(ident).drop(BUCKET_COLUMN)
 
 
 def write_avro(df: DataFrame, folder: str, record_namespace: str | None = None,

@@ -8,7 +8,7 @@ scan.  Spark's built-in codecs decode ``.gz`` and ``.snappy`` members.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +51,11 @@ def partition_globs(folder: str, fmt: str, depths: list[int]) -> list[str]:
     return [f"{escape_glob(folder)}{'/[^=]*=*' * depth}/{format_glob(fmt)}" for depth in depths]
 
 
+def source_path() -> Column:
+    """The path of the file that a row was read from, as plain text."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _paths(folder: str | list[str]) -> str | list[str]:
     """What Spark reads: one folder by its literal name, or a list of globs as it is."""
     return folder if isinstance(folder, list) else escape_glob(folder)

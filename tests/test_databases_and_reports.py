@@ -149,3 +149,30 @@ def test_nothing_is_published_after_the_deadline(spark):
 
     report = I.ingest_custom_source(spark, lambda: ["late"], slow, "t_deadline", timeout_seconds=0.5).first()
     assert report["status"] == "timed_out" and W.table_location(spark, "t_deadline.late") is None
+
+
+def test_uneven_keys_of_any_type_give_even_parts(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]}"
+    connection = J._connect(spark, url + ";create=true", DERBY)
+    statement = connection.createStatement()
+    statement.execute('CREATE TABLE APP."t" ("skewed" BIGINT, "decimal" DECIMAL(9, 2) NOT NULL PRIMARY KEY, "text" VARCHAR(20))')
+    for start in range(0, 600, 200):
+        rows = [f"({'null' if n % 50 == 0 else 7 if n % 3 == 0 else n ** 3}, {n}.25, {'null' if n == 5 else repr(chr(65 + n % 50) + str(n))})"
+                for n in range(start, start + 200)]
+        statement.execute('INSERT INTO APP."t" VALUES ' + ", ".join(rows).replace("\"", "'"))
+    statement.execute("""UPDATE APP."t" SET "text" = 'it''s \\ odd' WHERE "text" LIKE 'B%'""")
+    connection.close()
+    for key, hot in (("skewed", 200), ("decimal", 1), ("text", 12)):
+        parts = J.read_evenly(spark, url, 'APP."t"', f'"{key}"', 8, DERBY)
+        sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+        assert parts.rdd.getNumPartitions() <= 8 and sum(sizes) == 600 and max(sizes) <= 600 / 7 + 1 + hot
+        assert parts.select("decimal").distinct().count() == 600
+    assert J.read_table(spark, url, 'APP."t"', '"decimal"', 4, DERBY).count() == 600
+    empty = J.read_evenly(spark, url, '(SELECT * FROM APP."t" WHERE "decimal" < 0) AS few', '"text"', 8, DERBY)
+    assert empty.count() == 0
+
+
+def test_tables_with_text_keys_load_in_parts(spark, database):
+    found = [t for t in J.discover(spark, database, options=DERBY) if (t.database, t.name) == ("Shop", "codes")]
+    report = I.ingest_database(spark, database, "t_db3", found, options=DERBY).first()
+    assert (report["status"], report["rows_written"]) == ("loaded", 0)

@@ -1,5 +1,7 @@
 import datetime as dt
+import os
 from decimal import Decimal
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -86,3 +88,32 @@ def test_merge_in_batches_equals_latest_and_is_idempotent(spark):
     picked = {r["entry_id"]: r for r in got.collect()}
     assert picked[1]["memo"] == "late" and picked[1]["versions"] == 2
     assert picked[3]["updated_at"] is None and picked[6]["amount"] == Decimal("0.20")
+
+
+def _files(spark, name):
+    return {f: os.path.getmtime(unquote(f).removeprefix("file://")) for f in spark.table(name).inputFiles()}
+
+
+def test_merges_rewrite_only_the_files_of_changed_keys(spark):
+    rows = spark.range(400).selectExpr("id AS entry_id", "timestamp_ntz'2025-01-01' AS updated_at",
+                                       "timestamp_ntz'2025-01-01' AS extracted_at", "'old' AS memo")
+    order = ["updated_at", "extracted_at"]
+    V.merge_latest(rows, "t_incr.parts", order=order, buckets=8)
+    before = _files(spark, "t_incr.parts")
+    change = rows.where("entry_id = 7").withColumn("updated_at", F.expr("timestamp_ntz'2025-01-02'")).withColumn("memo", F.lit("new"))
+    for step in range(1, 4):  # each merge makes one more version, and the one before the last may go
+        V.merge_latest(change, "t_incr.parts", order=order, batch_id=f"change {step}")
+        after = _files(spark, "t_incr.parts")
+        assert len(before) == len(after) == 8 and len(before.items() & after.items()) == 7
+        table = W.read_table(spark, "t_incr.parts")
+        assert table.count() == 400 and "_bucket" not in table.columns
+        assert [(r.entry_id, r.versions) for r in table.where("memo = 'new'").collect()] == [(7, 1 + step)]
+
+    markers = spark.createDataFrame([(9, dt.datetime(2025, 1, 3))], "entry_id long, deleted_at timestamp_ntz")
+    V.merge_with_deletes(rows, markers.limit(0), "t_incr.live_parts", order=order, buckets=8)
+    before = _files(spark, "t_incr.live_parts")
+    V.merge_with_deletes(rows.limit(0), markers, "t_incr.live_parts", order=order)
+    after = _files(spark, "t_incr.live_parts")
+    assert len(before.items() & after.items()) == 7
+    assert W.read_table(spark, "t_incr.live_parts").where("entry_id = 9").isEmpty()
+    assert W.read_table(spark, "t_incr.live_parts").count() == 399

@@ -78,3 +78,28 @@ def test_new_streams_lose_no_batches(spark, tmp_path):
         streams.upsert_stream(spark, stream, "t_streams.state", str(tmp_path / f"upsert-{name}"),
                               order=["updated_at", "extracted_at"]).awaitTermination()
     assert W.read_table(spark, "t_streams.state").count() == 2
+
+
+def test_a_stream_stopped_inside_a_batch_reads_every_file_once(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    for n in range(5):
+        (source / f"{n} é.json").write_text("\n".join(json.dumps({"k": k}) for k in range(n)) + "\nbroken on purpose\n")
+    stops = [0, 3]
+
+    def stop(event, batch):
+        if batch in stops:
+            stops.remove(batch)
+            raise InterruptedError("made-up stop")
+
+    def load():
+        streams.json_files_by_batch(spark, str(source), "k long, _corrupt_record string", "t_streams.batches",
+                                    str(tmp_path / "checkpoint"), 1, progress=stop).awaitTermination()
+
+    for _ in range(2):
+        with pytest.raises(Exception, match="made-up stop"):
+            load()
+    load()
+    load()
+    rows = W.read_table(spark, "t_streams.batches").groupBy("source_file").count().collect()
+    assert {r.source_file.rsplit("/", 1)[1]: r["count"] for r in rows} == {f"{n} é.json": n + 1 for n in range(5)}
