@@ -112,3 +112,13 @@ def profile(df: DataFrame) -> DataFrame:
         ]
     )
     return rendered.select(F.explode(F.array(*rendered.columns)).alias("p")).select("p.*")
+
+
+def sample_rows(table: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of a stored table with probability ``fraction``, repeated rows independently.
+
+    The draw depends only on the seed and on the row's place in its file, so
+    the same files give the same rows however Spark splits or orders them.
+    """
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 32))
+    return table.where(draw < int(fraction * (1 << 32)))

@@ -103,7 +103,7 @@ def profile_ingested_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_rows_per_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).sample(withReplacement=False, fraction=0.01, seed=SAMPLE_SEED)
+    return PR.sample_rows(_ledger(spark, folder), 0.01, SAMPLE_SEED)
 
 
 # DuckDB SQL stating the same results over the raw extract, used as test oracles.
