@@ -8,9 +8,12 @@ the original text.
 
 from __future__ import annotations
 
+import uuid
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +21,15 @@ from sluice.llm.shared import id_and_text, named
 
 WINDOW_WORDS = 10
 
-#: The automaton is copied to every Python process, so the benchmark may not exceed this many bytes of text.
-MAX_BENCHMARK_BYTES = 64_000_000
+#: Every Python process holds the automaton, which takes some 450 bytes for each byte of benchmark text: a
+#: benchmark of 4 MB needs about 1.8 GB.  Larger ones are refused unless the caller raises this bound.
+MAX_BENCHMARK_BYTES = 4_000_000
 
 #: Words are runs of digits, letters a-z and all characters beyond ASCII; every other byte becomes a blank.
 WORD_BYTES = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 0x20
                    for b in range(256))
 
-_automata: dict[int, ahocorasick.Automaton] = {}
+_automata: dict[str, ahocorasick.Automaton] = {}
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -52,6 +56,14 @@ def automaton(patterns: dict[bytes, set[str]]) -> ahocorasick.Automaton:
     return machine
 
 
+def automaton_of(name: str, patterns: Broadcast) -> ahocorasick.Automaton:
+    """The automaton of a broadcast set of patterns; built once in each Python process, which holds only the last one."""
+    if name not in _automata:
+        _automata.clear()
+        _automata[name] = automaton(patterns.value)
+    return _automata[name]
+
+
 def scan(machine: ahocorasick.Automaton, text: bytes) -> tuple[int, list[dict], list[str]]:
     """The number of words, the runs of hit words and the items that a text contains."""
     words = words_of(text)
@@ -103,11 +115,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     kind = "array<struct<first_word:int,n_words:int,start:int,end:int>>"
     arrow_kind = pa.list_(pa.struct([(name, pa.int32()) for name in ("first_word", "n_words", "start", "end")]))
 
+    name = uuid.uuid4().hex
+
     def run(batches):
-        key = patterns.id if hasattr(patterns, "id") else id(patterns)
-        machine = _automata.get(key)
-        if machine is None:
-            machine = _automata[key] = automaton(patterns.value)
+        machine = automaton_of(name, patterns)
         for batch in batches:
             counts, hits, items = zip(*(scan(machine, text.as_py()) for text in batch.column("text").cast(pa.binary())))
             yield pa.RecordBatch.from_arrays(

@@ -12,6 +12,7 @@ through it side by side in numpy.
 from __future__ import annotations
 
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,13 @@ UNDETERMINED = "und"
 #: Characters of labelled text for each language, and the most that one document gives.
 SAMPLE_CHARS, SAMPLE_CHARS_PER_DOC = 40_000, 500
 
-#: Different letters that are told apart; the rarest others all count as unknown.
-SYMBOLS = 250
+#: Letters with a symbol of their own.  The rarer ones of the samples share some more symbols by their code
+#: points, so that scripts with thousands of letters keep their patterns; other letters count as unknown.
+SYMBOLS, SHARED_SYMBOLS = 186, 64
 
 #: Texts are walked in stretches of this many letters; each one starts a new phrase.
 STRETCH = 512
 
-_parsers: dict[int, "CrossParser"] = {}
-
 
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
     """The transitions of the smallest automaton that accepts every substring of ``text``."""
@@ -77,9 +77,9 @@ class CrossParser:
         #: Symbol 0 is an unknown letter and 1 stands for everything that is no letter.
         self.symbols = np.zeros(0x110000, np.int32)
         self.symbols[[c for c in range(0x110000) if not chr(c).isalpha()]] = 1
-        for symbol, (letter, _) in enumerate(seen.most_common(SYMBOLS), 2):
-            self.symbols[ord(letter)] = symbol
-        self.width = len(seen.most_common(SYMBOLS)) + 2
+        for rank, (letter, _) in enumerate(sorted(seen.items(), key=lambda item: (-item[1], item[0]))):
+            self.symbols[ord(letter)] = 2 + (rank if rank < SYMBOLS else SYMBOLS + ord(letter) % SHARED_SYMBOLS)
+        self.width = int(self.symbols.max()) + 1
 
         rows, self.roots, sizes = [], [], []
         for language in self.languages:
@@ -126,8 +126,18 @@ class CrossParser:
         return np.stack([np.bincount(owner, row, len(texts)) for row in count], axis=1) * self.cost
 
 
+@lru_cache(maxsize=2)
+def parser_of(samples: tuple[tuple[str, str], ...]) -> CrossParser:
+    """The parser for these samples; built once in each Python process."""
+    return CrossParser(dict(samples))
+
+
 def sample_texts(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """A bounded sample of text for each value of ``lang``, picked by a hash of the id."""
+    """A bounded sample of text for each value of ``lang``.
+
+    A hash of the id picks the documents, and the place in each from which its
+    share is taken, so that common headers do not fill the sample.
+    """
     wanted = 3 * sample_chars // SAMPLE_CHARS_PER_DOC
     counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
@@ -135,7 +145,9 @@ def sample_texts(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> dict[
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, wanted / n))])
     picked = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")])
     texts: dict[str, list[str]] = {}
-    for row in picked.select("lang", F.substring("text", 1, SAMPLE_CHARS_PER_DOC).alias("text")).distinct().sort(
+    places = F.greatest(F.length("text") - SAMPLE_CHARS_PER_DOC, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("id", F.lit("place")), places) + 1).cast("int")
+    for row in picked.select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS_PER_DOC)).alias("text")).distinct().sort(
             F.xxhash64("text"), "text").collect():
         texts.setdefault(row.lang, []).append(row.text)
     return {lang: "\n".join(own)[:sample_chars] for lang, own in texts.items()}
@@ -148,7 +160,8 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     ``labelled`` gives the text to learn from; rows without a language or text
     are skipped.  At most ``sample_chars`` characters of each language are
     used.  The score is the runner-up's share of the phrases of the best two
-    languages: 0.5 for a tie, 1 where only one language is known.
+    languages: 0.5 for a tie, which the first language in code-point order
+    wins, and 1 where only one language is known.
 
     Null texts, texts without a letter, and all texts when nothing was learned,
     get ``und`` and a score of 0.
@@ -159,10 +172,7 @@ def identify(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     texts = id_and_text(docs, id_col, text_col)
 
     def run(batches):
-        key = id(samples)
-        if samples.value and key not in _parsers:
-            _parsers[key] = CrossParser(samples.value)
-        parser = _parsers.get(key)
+        parser = parser_of(tuple(samples.value.items())) if samples.value else None
         for batch in batches:
             for ids, block in blocks(batch.column("id"), batch.column("text")):
                 best, score = [UNDETERMINED] * len(block), np.zeros(len(block))

@@ -24,11 +24,8 @@ FEATURES, KERNEL_WIDTH, PENALTY, SEED = 256, 4.0, 1e-4, 7
 #: Labelled rows to learn from, at most; they are picked by a hash of the id.
 TRAINING_ROWS, TRAINING_PARTS = 200_000, 8
 
-#: One part in five of the labelled rows calibrates the scores of a model that has not seen them.
-CALIBRATION_PARTS = 5
-
-#: With fewer labels than this, all of them serve both purposes.
-FEW_LABELS = 100
+#: The labelled rows are dealt into so many folds; each is calibrated by a model that learned from the others.
+FOLDS = 5
 
 GROUPS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\r\n", b".", b",", b"!?",
           b"'\"-:;()", b"#$%&*+/<=>@[\\]^_`{|}~", bytes(range(0x80, 0x100))]
@@ -76,36 +73,46 @@ class FourierMap:
 
 
 def fit_ridge(rows: DataFrame) -> tuple[FourierMap, np.ndarray]:
-    """Weights from ``stats`` to ``label``; each partition sends one sum of fixed size to the driver."""
-    size = F.size("stats")
+    """Weights from ``stats`` to ``label``: one column for each ``fold``, learned without it, and a last one from all rows.
+
+    Each partition sends one sum of fixed size for each fold to the driver.
+    """
     moments = rows.select(F.posexplode("stats")).groupBy("pos").agg(
         F.avg("col").alias("mean"), F.stddev_pop("col").alias("deviation")).orderBy("pos").collect()
     features = FourierMap(np.array([m.mean for m in moments]), np.array([m.deviation for m in moments]))
 
     def sums(batches):
-        squares, targets, n = np.zeros((FEATURES + 1, FEATURES + 1)), np.zeros(FEATURES + 1), 0
+        squares, targets = np.zeros((FOLDS, FEATURES + 1, FEATURES + 1)), np.zeros((FOLDS, FEATURES + 1))
         for batch in batches:
             x, y = features(stacked(batch.column("stats"))), np.array(batch.column("label"), np.float64)
-            squares, targets, n = squares + x.T @ x, targets + x.T @ y, n + len(y)
-        yield pa.RecordBatch.from_pydict({"squares": [squares.tobytes()], "targets": [targets.tobytes()], "n": [n]})
-
-    parts = rows.where(size > 0).repartition(TRAINING_PARTS).mapInArrow(
-        sums, "squares binary, targets binary, n long").collect()
-    squares = sum(np.frombuffer(part.squares) for part in parts).reshape(FEATURES + 1, FEATURES + 1)
-    penalty = np.diag([0.0, *[PENALTY * sum(part.n for part in parts)] * FEATURES])
-    return features, np.linalg.solve(squares + penalty, sum(np.frombuffer(part.targets) for part in parts))
-
-
-def raw_scores(described: DataFrame, features: FourierMap, weights: np.ndarray, *keep: str) -> DataFrame:
-    """Add the model's raw ``raw`` score to the columns ``keep``."""
+            for fold in range(FOLDS):
+                own = np.array(batch.column("fold")) == fold
+                squares[fold] += x[own].T @ x[own]
+                targets[fold] += x[own].T @ y[own]
+        yield pa.RecordBatch.from_pydict({"squares": [squares.tobytes()], "targets": [targets.tobytes()]})
+
+    parts = rows.repartition(TRAINING_PARTS).mapInArrow(sums, "squares binary, targets binary").collect()
+    squares = sum(np.frombuffer(part.squares) for part in parts).reshape(FOLDS, FEATURES + 1, FEATURES + 1)
+    targets = sum(np.frombuffer(part.targets) for part in parts).reshape(FOLDS, FEATURES + 1)
+    n = squares[:, 0, 0].sum()  # the first feature is always 1
+    penalty = np.diag([1e-9 * n, *[PENALTY * n] * FEATURES])
+    left_out = [*range(FOLDS), FOLDS]
+    return features, np.stack([np.linalg.solve(
+        squares[np.arange(FOLDS) != fold].sum(axis=0) + penalty, targets[np.arange(FOLDS) != fold].sum(axis=0))
+        for fold in left_out], axis=1)
+
+
+def raw_scores(described: DataFrame, features: FourierMap, weights: np.ndarray, keep: str) -> DataFrame:
+    """The column ``keep`` and ``raw``, the score by the weights of each row's ``fold``."""
     def run(batches):
         for batch in batches:
             if batch.num_rows:
-                raw = features(stacked(batch.column("stats"))) @ weights
-                yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(raw)], [*keep, "raw"])
+                scores = features(stacked(batch.column("stats"))) @ weights
+                raw = scores[np.arange(batch.num_rows), np.array(batch.column("fold"))]
+                yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(raw)], [keep, "raw"])
 
-    kinds = ", ".join(f"{name} {described.schema[name].dataType.simpleString()}" for name in keep)
-    return described.select(*keep, "stats").mapInArrow(run, f"{kinds}, raw double")
+    kind = described.schema[keep].dataType.simpleString()
+    return described.select(keep, "stats", "fold").mapInArrow(run, f"{keep} {kind}, raw double")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -129,11 +136,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             "accepted", F.col("score") >= ACCEPTED)
 
     draw = F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1_000_003)) / 1_000_003
-    known = known.where(draw < training_rows / total)
-    part = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_PARTS))
-    fitting, calibrating = (part > 0, part == 0) if total >= FEW_LABELS else (F.lit(True), F.lit(True))
-    features, weights = fit_ridge(known.where(fitting))
+    known = known.where(draw < training_rows / total).withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int"))
+    features, weights = fit_ridge(known)
     curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(
-        raw_scores(known.where(calibrating), features, weights, "label"))
-    calibrated = curve.transform(raw_scores(described, features, weights, "id"))
+        raw_scores(known, features, weights, "label"))
+    calibrated = curve.transform(raw_scores(described.withColumn("fold", F.lit(FOLDS)), features, weights, "id"))
     return calibrated.select("id", "score", (F.col("score") >= ACCEPTED).alias("accepted"))

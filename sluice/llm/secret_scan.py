@@ -32,6 +32,10 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{24,}", 0, 24),
 )
 
+#: Adding to a list copies it, so the places of a text with very many matches are gathered in lists of this length,
+#: each place packed into one number.
+SPAN_BLOCK = 512
+
 LEDGER_SCHEMA = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
@@ -45,18 +49,23 @@ def spans(text: Column, rule: Rule) -> Column:
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int>>")
+    none, no_blocks = F.array().cast("array<bigint>"), F.array().cast("array<array<bigint>>")
 
     def place(found, part):
         start = found["past"] + F.length(part["gap"])
         end = start + F.length(part["match"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("past"), F.when(F.length(part["value"]) >= rule.least, F.concat(found["spans"], span))
-                        .otherwise(found["spans"]).alias("spans"))
+        span, full = F.array(F.shiftleft(start, 32) + end), F.size(found["block"]) >= SPAN_BLOCK
+        counts = F.length(part["value"]) >= rule.least
+        return F.struct(
+            end.alias("past"),
+            F.when(~counts, found["block"]).when(full, span).otherwise(F.concat(found["block"], span)).alias("block"),
+            F.when(counts & full, F.concat(found["blocks"], F.array(found["block"]))).otherwise(found["blocks"]).alias("blocks"))
 
     walked = F.aggregate(F.filter(parts, lambda part: part["match"].isNotNull()),
-                         F.struct(F.lit(0).alias("past"), none.alias("spans")), place)
-    return F.when(F.size(matches) > 0, walked["spans"]).otherwise(none)
+                         F.struct(F.lit(0).cast("bigint").alias("past"), none.alias("block"), no_blocks.alias("blocks")), place,
+                         lambda found: F.flatten(F.concat(found["blocks"], F.array(found["block"]))))
+    return F.transform(F.when(F.size(matches) > 0, walked).otherwise(none), lambda span: F.struct(
+        F.shiftright(span, 32).cast("int").alias("start"), span.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("end")))
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
