@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import ingest as I
 from sluice.operators import sinks as W
-from sluice.operators.references import check_references
+from sluice.operators.references import check_references, find_references
 from sluice.plans.tables import read_table
 
 #: Child table and column, parent table and key.
@@ -39,6 +39,14 @@ def check_references_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return check_references({name: W.read_table(spark, f"raw_orders.{name}") for name in names}, ORDER_REFERENCES)
 
 
+RELATED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
+
+
+def discover_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the references between tables that arrive without declared keys."""
+    return find_references({name: read_table(spark, folder, name) for name in RELATED_TABLES})
+
+
 def revenue_by_region(orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Order count and revenue per region over the ingested star schema.
 
