@@ -32,6 +32,9 @@ VERSION_PREFIX = "v-"
 #: Groups the files of a table that merges rewrite in part.
 BUCKET_COLUMN = "_bucket"
 
+#: In such a table, the file that a row was loaded from, where loads replace the rows of changed files.
+FILE_COLUMN = "_source_file"
+
 
 class TargetNotEmpty(RuntimeError):
     """A write-if-empty found rows in the target."""
@@ -279,12 +282,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name; an empty table gives zero typed rows.
 
     The file listing is refreshed first, since writers in other sessions
-    (such as streaming micro-batches) may have added files.  The column that
-    groups a merged table's files is left out.
+    (such as streaming micro-batches) may have added files.  The columns by
+    which merges find a table's files and rows are left out.
     """
     ident = _readable(spark, name) or qualified(*split_name(name))
     spark.catalog.refreshTable(ident)
-    return spark.table(ident).drop(BUCKET_COLUMN)
+    table = spark.table(ident)
+    return table.drop(BUCKET_COLUMN, FILE_COLUMN) if BUCKET_COLUMN in table.columns else table
 
 
 def write_avro(df: DataFrame, folder: str, record_namespace: str | None = None,

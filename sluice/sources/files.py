@@ -74,9 +74,9 @@ def read_avro(spark: SparkSession, folder: str | list[str], glob: str | None = N
 
 
 def read_json(spark: SparkSession, folder: str | list[str], schema: T.StructType | str | None = None,
-              glob: str | None = None) -> DataFrame:
+              glob: str | None = None, options: dict | None = None) -> DataFrame:
     """JSON lines; unparseable lines become rows holding only ``_corrupt_record``."""
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+    reader = spark.read.options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, **(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.option("pathGlobFilter", glob or format_glob("json")).json(_paths(folder))
