@@ -35,6 +35,9 @@ BUCKET_COLUMN = "_bucket"
 #: In such a table, the file that a row was loaded from, where loads replace the rows of changed files.
 FILE_COLUMN = "_source_file"
 
+#: In a table that grows by appends and is compacted, the append or compaction that wrote a row's file.
+LOAD_COLUMN = "_load"
+
 
 class TargetNotEmpty(RuntimeError):
     """A write-if-empty found rows in the target."""
@@ -80,10 +83,13 @@ _replaced: dict[str, list[str]] = {}
 
 
 def stage(df: DataFrame, folder: str, fmt: str = "parquet", options: dict | None = None,
-          partition_by: list[str] | None = None) -> None:
-    """Write the whole result to ``folder``; on any error remove what was written."""
+          partition_by: list[str] | None = None, arranged: bool = False) -> None:
+    """Write the whole result to ``folder``; on any error remove what was written.
+
+    ``arranged`` says that the rows already lie in the tasks that are to write them.
+    """
     spark = df.sparkSession
-    if partition_by:  # few files for each partition, and more than one task for a large one
+    if partition_by and not arranged:  # few files for each partition, and more than one task for a large one
         df = df.hint("rebalance", *map(quote_ident, partition_by))
     try:
         df.write.format(fmt).options(**(options or {})).mode("errorifexists").partitionBy(*partition_by or []).save(folder)
@@ -288,7 +294,9 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     ident = _readable(spark, name) or qualified(*split_name(name))
     spark.catalog.refreshTable(ident)
     table = spark.table(ident)
-    return table.drop(BUCKET_COLUMN, FILE_COLUMN) if BUCKET_COLUMN in table.columns else table
+    if BUCKET_COLUMN in table.columns:
+        return table.drop(BUCKET_COLUMN, FILE_COLUMN)
+    return table.drop(LOAD_COLUMN) if table.columns[-1:] == [LOAD_COLUMN] else table
 
 
 def write_avro(df: DataFrame, folder: str, record_namespace: str | None = None,
