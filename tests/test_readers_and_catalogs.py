@@ -35,6 +35,28 @@ def write(path, content):
     path.write_bytes(content if isinstance(content, bytes) else content.encode())
 
 
+def most_tasks_of_a_stage(spark, work):
+    """How many tasks the largest stage had that ``work`` ran."""
+    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return max(tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup(group)
+               for stage in tracker.getJobInfo(job).stageIds)
+
+
+def test_schemas_of_many_small_xml_files_are_inferred_in_parallel(spark, tmp_path):
+    for n in range(64):
+        write(tmp_path / "stock" / f"{n}.xml", f'<all><!-- <stock> --><stock id="{n}"><qty>{n}{".5" * (n == 9)}</qty></stock></all>')
+    write(tmp_path / "stock" / "bad.xml", "<stock><qty>1</stock>")  # malformed on purpose
+    found = []
+    assert most_tasks_of_a_stage(spark, lambda: found.append(S.read_xml(spark, str(tmp_path / "stock"), "stock"))) > 1
+    assert found[0].schema.simpleString() == "struct<_corrupt_record:string,_id:bigint,qty:double>"
+    assert found[0].count() == 65
+
+
 def test_parquet_and_avro_keep_types_and_leave_other_files_out(spark, tmp_path):
     typed = spark.createDataFrame(TYPED, TYPES)
     typed.write.parquet(str(tmp_path / "p"))
