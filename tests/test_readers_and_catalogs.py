@@ -57,6 +57,16 @@ def test_schemas_of_many_small_xml_files_are_inferred_in_parallel(spark, tmp_pat
     assert found[0].count() == 65
 
 
+def test_schemas_of_many_small_json_files_need_no_task_for_each_file(spark, tmp_path):
+    for n in range(64):
+        write(tmp_path / "clicks" / f"{n}.json", f'{{"id": {n}, "size": {n}{".5" * (n == 9)}, "none": null}}\n')
+    write(tmp_path / "clicks" / "bad.json", '{"id": \n')  # malformed on purpose
+    found = []
+    assert most_tasks_of_a_stage(spark, lambda: found.append(S.read_json(spark, str(tmp_path / "clicks")))) < 64
+    assert found[0].schema.simpleString() == "struct<_corrupt_record:string,id:bigint,none:string,size:double>"
+    assert found[0].count() == 65
+
+
 def test_parquet_and_avro_keep_types_and_leave_other_files_out(spark, tmp_path):
     typed = spark.createDataFrame(TYPED, TYPES)
     typed.write.parquet(str(tmp_path / "p"))
