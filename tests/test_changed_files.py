@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from sluice.operators import changed_files, ingest, widening
 from sluice.operators import sinks as W
+from sluice.sources import files
 
 
 def load(spark, zone, namespace):
@@ -78,3 +79,22 @@ def test_types_grow_as_in_inference(a, b, both, kept):
     a, b, both = (T.StructType.fromDDL(text) for text in (a, b, both))
     merged = widening.common_schema(a, b)
     assert merged.simpleString() == both.simpleString() and widening.keeps_values(a, merged) == kept
+
+
+def test_many_files_are_selected_without_a_listing_task_for_each(spark, tmp_path):
+    folder = tmp_path / "notes"
+    for n in range(50):
+        for place in (folder / "k=1", folder / "other"):
+            place.mkdir(parents=True, exist_ok=True)
+            (place / f"{n} ü+%.txt").write_text(f"{place.name} {n}\n")
+    plan, = ingest.plan_landing_zone(spark, str(tmp_path), "t_select")
+    some = [f"{plan['folder']}/k=1/{n} ü+%.txt" for n in range(40)]
+    spark.sparkContext.setJobGroup("t_select", "readers alone")
+    try:
+        keyed = ingest.folder_reader(spark, plan)()
+        chosen = files.read_text(spark, files.selected_files(plan["folder"], "txt", some))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("t_select")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, keyed.collect())) == sorted((f"k=1 {n}", 1) for n in range(50))
+    assert sorted(row[0] for row in chosen.collect()) == sorted(f"k=1 {n}" for n in range(40))
