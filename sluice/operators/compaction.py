@@ -137,17 +137,20 @@ def compact(spark: SparkSession, name: str, file_bytes: int = FILE_BYTES,
     for path, size in listed:
         folder = path.rpartition("/")[0]
         partitions[tuple(_values(folder, keys)[:-1])].append((size, folder))
-    wanted = [(folder, n) for files in partitions.values() for chosen, n in [folders_to_merge(files, file_bytes)] for folder in chosen]
+    wanted, n_files = [], 0
+    for files in partitions.values():
+        chosen, n = folders_to_merge(files, file_bytes)
+        wanted += [(folder, n_files, n) for folder in chosen]
+        n_files += n
     if not wanted:
         return 0
-    replaced, pieces = {folder for folder, _ in wanted}, spark.createDataFrame(wanted, "_folder string, _pieces int")
+    replaced, pieces = {folder for folder, *_ in wanted}, spark.createDataFrame(wanted, "_folder string, _first int, _pieces int")
     rows = spark.table(qualified(*W.split_name(name)))
     columns = [F.col(quote_ident(column)) for column in rows.columns if column != W.LOAD_COLUMN]
-    # The place of a row in its file deals large partitions out to several tasks, each of which writes one file.
+    # Each task writes one file; the place of a row in its file deals large partitions out to several tasks.
     dealt = rows.withColumn("_folder", _folder(source_path())).where(F.col("_folder").isin(*replaced)).withColumn(
-        "_row", F.monotonically_increasing_id()).join(pieces, "_folder").repartition(
-        sum({tuple(_values(folder, keys)[:-1]): n for folder, n in wanted}.values()),
-        *map(quote_ident, keys[:-1]), F.col("_row") % F.col("_pieces"))
+        "_row", F.monotonically_increasing_id()).join(pieces, "_folder").repartitionById(
+        n_files, (F.col("_first") + F.col("_row") % F.col("_pieces")).cast("int"))
     merged = dealt.select(*columns, F.lit(uuid.uuid4().hex).alias(W.LOAD_COLUMN))
     folder = W.version_folder(spark, name)
     W.stage(merged, folder, partition_by=keys, arranged=True)

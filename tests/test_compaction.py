@@ -86,3 +86,18 @@ def test_only_an_old_lock_is_taken_over(spark, monkeypatch):
             with compaction.exclusive(spark, "t_compact.held"):
                 pass
     assert not spark.catalog.tableExists("t_compact.held__lock")
+
+
+def test_each_task_of_a_compaction_writes_one_partition(spark, monkeypatch):
+    name, dealt, stage = "t_compact.days", [], W.stage
+    rows = spark.range(60).select("id", F.date_add(F.lit("2025-01-01"), (F.col("id") % 30).cast("int")).alias("day"))
+    for _ in range(2):
+        compaction.append_load(rows, name, ["day"])
+
+    def seen(df, *args, **options):
+        dealt.extend(df.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("day").alias("days")).collect())
+        stage(df, *args, **options)
+
+    monkeypatch.setattr(W, "stage", seen)
+    compaction.compact(spark, name)
+    assert [row["days"] for row in dealt] == [1] * 30
