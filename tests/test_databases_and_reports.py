@@ -80,6 +80,18 @@ def test_result_is_reused_until_it_expires_or_is_refreshed(spark):
     assert run(noon + 46 * hour) == refreshed != run(noon + 47 * hour)
 
 
+def test_looking_for_a_stored_result_starts_no_spark_job(spark):
+    at = dt.datetime(2025, 1, 1)
+    table = Q.materialize(spark, "SELECT 7 AS n", now=at, namespace="t_lookup")
+    spark.sparkContext.setJobGroup("t_lookup", "look only")
+    try:
+        assert Q.newest_result(spark, "SELECT 7 AS n", "t_lookup") == (table, at + Q.LIFETIME)
+        assert Q.newest_result(spark, "SELECT 8 AS n", "t_lookup") is None
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("t_lookup")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_reports_follow_the_cache_rules_and_failures_stop_nothing(spark):
     noon, namespace = dt.datetime(2025, 1, 1, 12), f"t_stage_{uuid.uuid4().hex[:8]}"
     log = spark.createDataFrame(
