@@ -103,3 +103,17 @@ def test_a_stream_stopped_inside_a_batch_reads_every_file_once(spark, tmp_path):
     load()
     rows = W.read_table(spark, "t_streams.batches").groupBy("source_file").count().collect()
     assert {r.source_file.rsplit("/", 1)[1]: r["count"] for r in rows} == {f"{n} é.json": n + 1 for n in range(5)}
+
+
+def test_documents_that_arrive_in_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    docs = spark.range(400).selectExpr("'carts' AS collection", "timestamp_seconds(id) AS exported_at",
+                                       "to_json(named_struct('_id', cast(id AS string))) AS body")
+    docs.coalesce(1).write.parquet(str(tmp_path / "in"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # these few rows would fit one task
+    try:
+        stream = spark.readStream.schema(docs.schema).parquet(str(tmp_path / "in"))
+        streams.collections_stream(spark, stream, "t_streams", str(tmp_path / "checkpoint")).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = W.read_table(spark, "t_streams.carts_stream").groupBy("_metadata.file_path").count().collect()
+    assert sum(row["count"] for row in written) == 400 and max(row["count"] for row in written) < 100
