@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import discovery as D
+from sluice.sources import listing
 
 
 @pytest.mark.parametrize(
@@ -79,3 +80,15 @@ def test_fk_load_order_levels_and_cycles(spark, tmp_path):
         "constraint_type string, referenced_table string")
     got = {r["table_name"]: r["load_level"] for r in D.fk_load_order(tables, cons).collect()}
     assert got == {"a": 0, "b": 1, "c": 2, "x": None, "y": None, "z": None}
+
+
+def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
+    for n in range(listing.LISTING_TASKS + 10):
+        (tmp_path / f"{n}.txt").write_text("x")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")  # a task for each file
+    try:
+        found = listing.list_objects(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() == listing.LISTING_TASKS
+        assert found.select("path").distinct().count() == listing.LISTING_TASKS + 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
