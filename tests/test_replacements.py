@@ -95,6 +95,21 @@ def test_a_deadline_ends_running_jobs_and_leaves_no_files(spark):
     assert not spark.sparkContext.statusTracker().getActiveJobsIds()
 
 
+def test_a_stop_in_one_table_ends_the_whole_load(spark):
+    staged = []
+
+    def stop(event, task):
+        if event == "staged":
+            staged.append(task.table_name)
+            raise KeyboardInterrupt
+
+    tasks = [ingest.TableTask(name, f"t_stop.{name}", lambda: spark.range(5)) for name in "abcdef"]
+    with pytest.raises(KeyboardInterrupt):
+        ingest.run_tasks(spark, tasks, threads=1, run_id="stopped", progress=stop)
+    assert staged == ["a"] and not spark.sparkContext.statusTracker().getActiveJobsIds()
+    assert [r.rows_written for r in ingest.run_tasks(spark, tasks, run_id="stopped").collect()] == [5] * 6
+
+
 def write(root, path, text):
     (root / path).parent.mkdir(parents=True, exist_ok=True)
     (root / path).write_text(text)
