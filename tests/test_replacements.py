@@ -1,6 +1,7 @@
 """Replacing tables, deadlines and partitioned landing zones."""
 
 import os
+import threading
 import time
 from pathlib import Path
 
@@ -144,6 +145,19 @@ def test_key_value_folders_become_typed_columns(spark, tmp_path):
     assert [r.matches for r in validation.reconcile(spark, str(tmp_path), again).collect()] == [True]
 
 
+def test_tables_are_compared_side_by_side_by_the_plan_of_their_load(spark, tmp_path, monkeypatch):
+    write(tmp_path, "a/a.txt", "x\n")
+    write(tmp_path, "b/b.txt", "x\n")
+    plan = ingest.plan_landing_zone(spark, str(tmp_path), "t_compared")
+    report = ingest.ingest_landing_zone(spark, str(tmp_path), "t_compared", plan=plan)
+    write(tmp_path, "b/later.txt", "y\n")
+    both, digest = threading.Barrier(2, timeout=60), validation.digest
+    monkeypatch.setattr(ingest, "plan_landing_zone", None)
+    monkeypatch.setattr(validation, "digest", lambda table: both.wait() >= 0 and digest(table))
+    compared = validation.reconcile(spark, str(tmp_path), report, plan).collect()
+    assert {(r.table_name, r.source_rows, r.target_rows, r.matches) for r in compared} == {("a", 1, 1, True), ("b", 2, 1, False)}
+
+
 def test_other_separators_and_malformed_xml_keep_all_values(spark, tmp_path):
     write(tmp_path, "a/a.csv", '1;a\n2;b;"c;c";d\n')
     assert [tuple(r) for r in files.read_csv(spark, str(tmp_path / "a"), options={"sep": ";"}).collect()] == [
